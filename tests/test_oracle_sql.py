@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from claustro.plans import listings, views
+from claustro.plans import listings, pages, stats, views
 from conftest import assert_same_rows
 
 CASES = [
@@ -44,3 +44,26 @@ CASES = [
 def test_matches_reference_sql(spark, request, job, sql, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+CASES2 = [
+    (pages.student_list_page, pages.STUDENT_LIST_PAGE_SQL),
+    (pages.professor_list_page, pages.PROFESSOR_LIST_PAGE_SQL),
+    (pages.subject_list_page, pages.SUBJECT_LIST_PAGE_SQL),
+    (pages.enrolment_list_page, pages.ENROLMENT_LIST_PAGE_SQL),
+    (pages.academic_view_page, pages.ACADEMIC_VIEW_PAGE_SQL),
+    (pages.enrolment_keyset_page, pages.ENROLMENT_KEYSET_PAGE_SQL),
+    (pages.audit_log_search, pages.AUDIT_LOG_SEARCH_SQL),
+    (stats.quarterly_grade_totals, stats.QUARTERLY_GRADE_TOTALS_SQL),
+    (stats.monthly_student_rollup, stats.MONTHLY_STUDENT_ROLLUP_SQL),
+    (stats.monthly_subject_grouping_sets, stats.MONTHLY_SUBJECT_GROUPING_SETS_SQL),
+    (stats.monthly_subject_mean, stats.MONTHLY_SUBJECT_MEAN_SQL),
+    (stats.top3_subjects_per_month, stats.TOP3_SUBJECTS_PER_MONTH_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES2, ids=[c[0].__name__ for c in CASES2])
+@pytest.mark.parametrize("folder", ["sf001", "odd", "sf01"])
+def test_pages_and_stats_match_reference_sql(spark, request, job, sql, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), sql, data_dir)
