@@ -1,10 +1,16 @@
-"""Planar and geodesic geometry on WGS84 degrees, as native Column expressions.
+"""Planar and geodesic geometry on WGS84 degrees. Planar work (centroids,
+containment, text and GeoJSON forms) is native Column expressions; the
+ellipsoidal distance iterates per pair and runs vectorised on Arrow batches.
 
 Points are struct<lon, lat>; classroom outlines are closed rings
 array<struct<lon, lat>> (first point repeated last)."""
 
 from __future__ import annotations
 
+import functools
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +18,7 @@ from pyspark.sql import functions as F
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
-VINCENTY_ITERATIONS = 30
+VINCENTY_MAX_ITERATIONS = 200
 
 
 def _col(c) -> Column:
@@ -76,43 +82,69 @@ def centroid(ring) -> Column:
     return F.when(r.isNotNull() & (F.size(r) > 0), F.aggregate(idx, init, step, finish))
 
 
+def _vincenty_metres(lon1, lat1, lon2, lat2, max_iter: int = VINCENTY_MAX_ITERATIONS):
+    """Vincenty's inverse formula on numpy arrays (degrees in, metres out);
+    iterates each pair until lambda changes by less than 1e-12 rad. Pairs that do
+    not converge (nearly antipodal) and null inputs give NaN."""
+    import numpy as np
+
+    f, a, b = WGS84_F, WGS84_A, WGS84_B
+    L = np.radians(lon2 - lon1)
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = L.copy()
+    active = np.isfinite(lam)
+    converged = np.zeros_like(active)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(max_iter):
+            sl, cl = np.sin(lam), np.cos(lam)
+            ss = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
+            cs = su1 * su2 + cu1 * cu2 * cl
+            sig = np.arctan2(ss, cs)
+            sa = np.where(ss == 0, 0.0, cu1 * cu2 * sl / ss)
+            c2a = 1 - sa * sa
+            c2sm = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / c2a)
+            C = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+            new = L + (1 - C) * f * sa * (sig + C * ss * (c2sm + C * cs * (-1 + 2 * c2sm * c2sm)))
+            step = np.abs(new - lam)
+            lam = np.where(active & ~converged, new, lam)
+            converged |= active & (step < 1e-12)
+            if converged[active].all():
+                break
+        sl, cl = np.sin(lam), np.cos(lam)
+        ss = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
+        cs = su1 * su2 + cu1 * cu2 * cl
+        sig = np.arctan2(ss, cs)
+        sa = np.where(ss == 0, 0.0, cu1 * cu2 * sl / ss)
+        c2a = 1 - sa * sa
+        c2sm = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / c2a)
+        usq = c2a * (a * a - b * b) / (b * b)
+        A = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+        B = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+        dsig = B * ss * (c2sm + B / 4 * (cs * (-1 + 2 * c2sm * c2sm) - B / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
+        dist = np.where(ss == 0, 0.0, b * A * (sig - dsig))
+    return np.where(active & converged, dist, np.nan)
+
+
+def _geodesic_batch(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
+    out = _vincenty_metres(lon1.to_numpy(dtype="float64", na_value=np.nan), lat1.to_numpy(dtype="float64", na_value=np.nan),
+                           lon2.to_numpy(dtype="float64", na_value=np.nan), lat2.to_numpy(dtype="float64", na_value=np.nan))
+    return pd.Series(out).where(~np.isnan(out), None)
+
+
+@functools.lru_cache(maxsize=1)
+def _geodesic_udf():
+    return F.pandas_udf(_geodesic_batch, "double")
+
+
 def geodesic_distance(p, q) -> Column:
-    """Distance in metres on the WGS84 ellipsoid (Vincenty's inverse formula,
-    iterated a fixed number of times; coincident points give 0)."""
+    """Distance in metres on the WGS84 ellipsoid between two points (Vincenty's
+    inverse formula, vectorised over Arrow batches); null when a point is not
+    located or the iteration does not converge."""
     p, q = _col(p), _col(q)
-    f = WGS84_F
-    L = F.radians(q["lon"] - p["lon"])
-    u1 = F.atan((1 - f) * F.tan(F.radians(p["lat"])))
-    u2 = F.atan((1 - f) * F.tan(F.radians(q["lat"])))
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-
-    def terms(lam):
-        sl, cl = F.sin(lam), F.cos(lam)
-        sin_s = F.sqrt(F.pow(cu2 * sl, 2) + F.pow(cu1 * su2 - su1 * cu2 * cl, 2))
-        cos_s = su1 * su2 + cu1 * cu2 * cl
-        sigma = F.atan2(sin_s, cos_s)
-        sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sl / sin_s)
-        cos2_a = 1 - sin_a * sin_a
-        cos_2sm = F.when(cos2_a == 0, F.lit(0.0)).otherwise(cos_s - 2 * su1 * su2 / cos2_a)
-        return sin_s, cos_s, sigma, sin_a, cos2_a, cos_2sm
-
-    def step(lam, _i):
-        sin_s, cos_s, sigma, sin_a, cos2_a, cos_2sm = terms(lam)
-        c = f / 16 * cos2_a * (4 + f * (4 - 3 * cos2_a))
-        return L + (1 - c) * f * sin_a * (sigma + c * sin_s * (cos_2sm + c * cos_s * (-1 + 2 * cos_2sm * cos_2sm)))
-
-    def finish(lam):
-        sin_s, cos_s, sigma, _sin_a, cos2_a, cos_2sm = terms(lam)
-        usq = cos2_a * (WGS84_A ** 2 - WGS84_B ** 2) / (WGS84_B ** 2)
-        big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
-        big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
-        d_sigma = big_b * sin_s * (cos_2sm + big_b / 4 * (
-            cos_s * (-1 + 2 * cos_2sm * cos_2sm)
-            - big_b / 6 * cos_2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * cos_2sm * cos_2sm)))
-        return F.when(sin_s == 0, F.lit(0.0)).otherwise(WGS84_B * big_a * (sigma - d_sigma))
-
-    lam = F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), L, step)
-    return F.when(p.isNotNull() & q.isNotNull(), F.aggregate(F.array(F.lit(0)), lam, lambda acc, _x: acc, finish))
+    d = _geodesic_udf()(p["lon"], p["lat"], q["lon"], q["lat"])
+    return F.when(is_located(p) & is_located(q), d)
 
 
 def strictly_inside(ring, p) -> Column:
