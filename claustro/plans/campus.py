@@ -85,8 +85,6 @@ def classroom_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
                         c["lon"].alias("centroide_lon"), c["lat"].alias("centroide_lat"))
 
 
-def parse_classroom_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classroom outlines given as polygon text (here the text written by
-    classroom_shapes) read back into rings."""
-    shapes = classroom_shapes(spark, data_dir)
-    return shapes.select("id", geo.parse_polygon_wkt("wkt").alias("aula"))
+def parse_outlines(texts: DataFrame, text_col: str = "wkt") -> DataFrame:
+    """Classroom outlines given as polygon well-known text, read into rings."""
+    return texts.select("id", geo.parse_polygon_wkt(text_col).alias("aula"))

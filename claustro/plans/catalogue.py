@@ -1,5 +1,8 @@
 """Catalogue maintenance: part drawings upsert, cascading part deletes, subject
-repricing, schema extension with defaults, and enrolment cancellation with refunds."""
+repricing, schema extension with defaults, and enrolment cancellation with refunds.
+
+Each operation takes the snapshot(s) and the change list as DataFrames and
+returns the new snapshot(s); the ``write_*`` helpers store them."""
 
 from __future__ import annotations
 
@@ -21,52 +24,46 @@ STUDENT_DEFAULTS = {
     "saldo": (T.DecimalType(10, 2), "1000.00"),
     "geom": (POINT, None),
 }
+PART_TABLES = ("piezas", "proveedor_piezas", "planos")
 
 
-def new_drawings(piezas: DataFrame) -> DataFrame:
-    """The drawings the catalogue load writes: a PNG for every fifth part holding
-    the UTF-8 bytes of its name."""
-    return piezas.filter(F.col("part_id") % 5 == 0).select(
-        "part_id", F.lit("png").alias("file_extension"), F.encode("part_name", "UTF-8").alias("drawing_data"))
-
-
-def upsert_part_drawings(spark: SparkSession, data_dir: str) -> DataFrame:
-    planos = load(spark, data_dir, "planos")
-    return upsert(planos, new_drawings(load(spark, data_dir, "piezas")), ["part_id"])
+def upsert_drawings(planos: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Insert or replace drawings by part id; the same rows applied twice give the
+    same table."""
+    return upsert(planos, new_rows.select("part_id", "file_extension", "drawing_data"), ["part_id"])
 
 
-def write_part_drawings(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    return save_snapshot(upsert_part_drawings(spark, data_dir), out_path)
+def write_part_drawings(planos: DataFrame, new_rows: DataFrame, out_path: str) -> str:
+    return save_snapshot(upsert_drawings(planos, new_rows), out_path)
 
 
-def _cascade(spark: SparkSession, data_dir: str):
-    piezas = load(spark, data_dir, "piezas")
-    deleted = piezas.filter(F.col("part_id") % 10 == 0).select("part_id")
-    children = {"proveedor_piezas": (load(spark, data_dir, "proveedor_piezas"), "part_id"),
-                "planos": (load(spark, data_dir, "planos"), "part_id")}
-    after = delete_cascade(piezas, "part_id", children, deleted)
-    before = {"piezas": piezas, **{k: v[0] for k, v in children.items()}}
-    after = {"piezas": after["parent"], "proveedor_piezas": after["proveedor_piezas"], "planos": after["planos"]}
-    return before, after
+def cascade_parts(piezas: DataFrame, proveedor_piezas: DataFrame, planos: DataFrame, deleted: DataFrame) -> dict:
+    """New snapshots of the three part tables without the deleted part ids."""
+    after = delete_cascade(piezas, "part_id", {"proveedor_piezas": (proveedor_piezas, "part_id"),
+                                               "planos": (planos, "part_id")}, deleted.select("part_id"))
+    return {"piezas": after["parent"], "proveedor_piezas": after["proveedor_piezas"], "planos": after["planos"]}
 
 
-def delete_parts_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    before, after = _cascade(spark, data_dir)
+def cascade_counts(before: dict, after: dict) -> DataFrame:
+    """Rows before and after per table."""
     rows = None
-    for t in ("piezas", "proveedor_piezas", "planos"):
+    for t in PART_TABLES:
         r = (before[t].select(F.lit(1).alias("_b"), F.lit(0).alias("_a"))
              .unionByName(after[t].select(F.lit(0).alias("_b"), F.lit(1).alias("_a")))
-             .agg(F.lit(t).alias("tabla"), F.sum("_b").cast("bigint").alias("antes"), F.sum("_a").cast("bigint").alias("despues")))
+             .agg(F.lit(t).alias("tabla"), F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias("antes"),
+                  F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("despues")))
         rows = r if rows is None else rows.unionByName(r)
-    return rows.select("tabla", F.coalesce("antes", F.lit(0)).cast("bigint").alias("antes"),
-                       F.coalesce("despues", F.lit(0)).cast("bigint").alias("despues"))
+    return rows
 
 
-def write_parts_cascade(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    _, after = _cascade(spark, data_dir)
+def write_parts_cascade(after: dict, out_dir: str) -> dict[str, str]:
     return {t: save_snapshot(df, f"{out_dir}/{t}") for t, df in after.items()}
 
 
+def reprice(asignaturas: DataFrame) -> DataFrame:
+    return asignaturas.withColumn("precio", labels.price_by_credits("creditos"))
+
+
 def reprice_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     s = load(spark, data_dir, "asignaturas")
     return s.select("id", "creditos", F.col("precio").alias("precio_anterior"),
@@ -74,40 +71,28 @@ def reprice_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_repriced_subjects(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    s = load(spark, data_dir, "asignaturas")
-    return save_snapshot(s.withColumn("precio", labels.price_by_credits("creditos")), out_path)
+    return save_snapshot(reprice(load(spark, data_dir, "asignaturas")), out_path)
 
 
 def extend_subjects(asignaturas: DataFrame) -> DataFrame:
+    """Add price 150.00, seat limit 30, translations '{}' and a null classroom where
+    the columns are missing; existing columns keep their values."""
     return add_columns(asignaturas, SUBJECT_DEFAULTS)
 
 
 def extend_students(alumnos: DataFrame) -> DataFrame:
+    """Add balance 1000.00 and a null point where the columns are missing."""
     return add_columns(alumnos, STUDENT_DEFAULTS)
 
 
-def extend_schema_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subjects as the old schema had them (without price, seat limit,
-    translations and classroom) extended with the column defaults."""
-    old = load(spark, data_dir, "asignaturas").drop(*SUBJECT_DEFAULTS)
-    return extend_subjects(old).select("id", "precio", "limite_alumnos", "nombre_i18n", "aula")
-
-
-def write_extended_students(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    old = load(spark, data_dir, "alumnos").drop(*STUDENT_DEFAULTS)
-    return save_snapshot(extend_students(old), out_path)
-
-
-def cancellation_list(matriculas: DataFrame) -> DataFrame:
-    """Every enrolment id divisible by 20, and each of those plus 10^15 (ids that do
-    not exist), as the list a cancellation batch receives."""
-    base = matriculas.filter(F.col("id") % 20 == 0).select(F.col("id").alias("matricula_id"))
-    return base.unionByName(base.select((F.col("matricula_id") + F.lit(10 ** 15)).alias("matricula_id")))
+def write_extended_students(alumnos: DataFrame, out_path: str) -> str:
+    return save_snapshot(extend_students(alumnos), out_path)
 
 
 def cancellations(matriculas: DataFrame, asignaturas: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row per requested id: found or not, the student, and the refund at the
-    subject's current price."""
+    """One row per requested enrolment id (column ``matricula_id``): found or not,
+    the student, and the refund at the subject's current price (the price paid at
+    enrolment plays no part)."""
     m = matriculas.select(F.col("id").alias("_mid"), "alumno_id", "asignatura_id")
     s = asignaturas.select(F.col("id").alias("_sid"), "precio")
     j = ids.join(m, ids["matricula_id"] == m["_mid"], "left").join(s, F.col("asignatura_id") == F.col("_sid"), "left")
@@ -116,23 +101,17 @@ def cancellations(matriculas: DataFrame, asignaturas: DataFrame, ids: DataFrame)
                     F.when(found, F.col("precio")).alias("reembolso"))
 
 
-def cancel_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = load(spark, data_dir, "matriculas")
-    return cancellations(m, load(spark, data_dir, "asignaturas"), cancellation_list(m))
-
-
-def write_cancellations(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+def write_cancellations(matriculas: DataFrame, alumnos: DataFrame, asignaturas: DataFrame, ids: DataFrame,
+                        out_dir: str) -> dict[str, str]:
     """Delete found enrolments, add each student's refunds to the balance, and
     report ids that were not found as errors (they change nothing)."""
-    m = load(spark, data_dir, "matriculas")
-    a = load(spark, data_dir, "alumnos")
-    decided = cancellations(m, load(spark, data_dir, "asignaturas"), cancellation_list(m))
+    decided = cancellations(matriculas, asignaturas, ids).cache()
     found = decided.filter("encontrada")
-    remaining = m.join(found.select(F.col("matricula_id").alias("id")), "id", "left_anti")
+    remaining = matriculas.join(found.select(F.col("matricula_id").alias("id")), "id", "left_anti")
     refunds = found.groupBy("alumno_id").agg(F.sum("reembolso").alias("_r"))
-    balances = (a.join(refunds, a["id"] == refunds["alumno_id"], "left")
+    balances = (alumnos.join(refunds, alumnos["id"] == refunds["alumno_id"], "left")
                 .withColumn("saldo", (F.col("saldo") + F.coalesce(F.col("_r"), F.lit(0))).cast("decimal(10,2)"))
-                .select(*a.columns))
+                .select(*alumnos.columns))
     return {"matriculas": save_snapshot(remaining, f"{out_dir}/matriculas"),
             "alumnos": save_snapshot(balances, f"{out_dir}/alumnos"),
             "errores": save_snapshot(decided.filter(~F.col("encontrada")).select("matricula_id"), f"{out_dir}/errores")}
@@ -143,29 +122,3 @@ SELECT id, creditos, precio AS precio_anterior,
        CAST(CASE creditos WHEN 3 THEN 120 WHEN 4 THEN 160 WHEN 6 THEN 240 ELSE 150 END AS DECIMAL(8,2)) AS precio
 FROM asignaturas
 """
-
-CANCEL_ENROLMENTS_SQL = """
-WITH ids AS (SELECT id AS matricula_id FROM matriculas WHERE id % 20 = 0
-             UNION ALL SELECT id + 1000000000000000 FROM matriculas WHERE id % 20 = 0)
-SELECT ids.matricula_id, (m.id IS NOT NULL AND s.id IS NOT NULL) AS encontrada,
-       CASE WHEN s.id IS NOT NULL THEN m.alumno_id END AS alumno_id, CASE WHEN s.id IS NOT NULL THEN s.precio END AS reembolso
-FROM ids LEFT JOIN matriculas m ON m.id = ids.matricula_id LEFT JOIN asignaturas s ON s.id = m.asignatura_id
-"""
-
-DELETE_PARTS_CASCADE_SQL = """
-SELECT 'piezas' AS tabla, (SELECT count(*) FROM piezas) AS antes, (SELECT count(*) FROM piezas WHERE part_id % 10 <> 0) AS despues
-UNION ALL SELECT 'proveedor_piezas', (SELECT count(*) FROM proveedor_piezas),
-  (SELECT count(*) FROM proveedor_piezas WHERE part_id NOT IN (SELECT part_id FROM piezas WHERE part_id % 10 = 0))
-UNION ALL SELECT 'planos', (SELECT count(*) FROM planos),
-  (SELECT count(*) FROM planos WHERE part_id NOT IN (SELECT part_id FROM piezas WHERE part_id % 10 = 0))
-"""
-
-UPSERT_PART_DRAWINGS_SQL = """
-SELECT part_id, 'png' AS file_extension, encode(part_name) AS drawing_data FROM piezas WHERE part_id % 5 = 0
-UNION ALL
-SELECT part_id, file_extension, drawing_data FROM planos WHERE part_id NOT IN (SELECT part_id FROM piezas WHERE part_id % 5 = 0)
-"""
-
-EXTEND_SCHEMA_WITH_DEFAULTS_SQL = """
-SELECT id, CAST(150.00 AS DECIMAL(8,2)) AS precio, 30 AS limite_alumnos, '{}' AS nombre_i18n, NULL AS aula FROM asignaturas
-"""

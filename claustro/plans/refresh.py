@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claustro.plans import stats
-from claustro.plans.enrolment import RESULT_COLUMNS, apply_outcome, enrol_outcome
+from claustro.plans.enrolment import apply_outcome, enrol_outcome
 from claustro.plans.student_changes import FEED_REQUIRED, apply_changes, audit_changes
 from claustro.plans.table_rules import validated_tables
 from claustro.plans.views import academic_view

@@ -15,8 +15,8 @@ from claustro.sources.tables import load
 def _trgm_sql(x: str) -> str:
     """DuckDB expression for the trigram set of a text (reference SQL only)."""
     return (f"list_distinct(flatten(list_transform(list_filter(regexp_split_to_array(lower(coalesce({x}, '')), "
-            f"'[^\\p{{L}}\\p{{N}}]+'), w -> length(w) > 0), w -> list_transform(range(1, length(w) + 2), "
-            f"i -> substring('  ' || w || ' ', i, 3)))))")
+            f"'[^\\p{{L}}\\p{{N}}]+'), lambda w: length(w) > 0), lambda w: list_transform(range(1, length(w) + 2), "
+            f"lambda i: substring('  ' || w || ' ', i, 3)))))")
 
 
 def _sim_sql(a: str, b: str) -> str:
@@ -114,9 +114,11 @@ def surname_trigram_join(spark: SparkSession, data_dir: str, threshold: float =
 
 
 SURNAME_TRIGRAM_JOIN_SQL = f"""
-WITH v AS (SELECT DISTINCT apellido FROM alumnos WHERE apellido IS NOT NULL)
+WITH v AS (SELECT apellido, {_trgm_sql('apellido')} AS g FROM (SELECT DISTINCT apellido FROM alumnos WHERE apellido IS NOT NULL))
 SELECT * FROM (
-  SELECT x.apellido AS apellido_a, y.apellido AS apellido_b, {_sim_sql('x.apellido', 'y.apellido')} AS similitud
+  SELECT x.apellido AS apellido_a, y.apellido AS apellido_b,
+         CASE WHEN len(list_distinct(list_concat(x.g, y.g))) = 0 THEN 0.0
+              ELSE len(list_intersect(x.g, y.g)) / len(list_distinct(list_concat(x.g, y.g))) END AS similitud
   FROM v x JOIN v y ON x.apellido < y.apellido
 ) t WHERE similitud >= 0.6
 """
