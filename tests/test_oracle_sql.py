@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from claustro.plans import listings, pages, stats, views
+from claustro.plans import catalogue, enrolment, listings, pages, stats, student_changes, table_rules, text_search, views
 from conftest import assert_same_rows
 
 CASES = [
@@ -67,3 +67,29 @@ CASES2 = [
 def test_pages_and_stats_match_reference_sql(spark, request, job, sql, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+CASES3 = [
+    (text_search.change_emails_matching_students, text_search.CHANGE_EMAILS_MATCHING_STUDENTS_SQL),
+    (text_search.code_edit_distance, text_search.CODE_EDIT_DISTANCE_SQL),
+    (text_search.codes_within_edit_distance, text_search.CODES_WITHIN_EDIT_DISTANCE_SQL),
+    (text_search.subject_name_trigrams, text_search.SUBJECT_NAME_TRIGRAMS_SQL),
+    (text_search.subject_trigram_search, text_search.SUBJECT_TRIGRAM_SEARCH_SQL),
+    (text_search.six_credit_trigram_search, text_search.SIX_CREDIT_TRIGRAM_SEARCH_SQL),
+    (text_search.surname_trigram_join, text_search.SURNAME_TRIGRAM_JOIN_SQL),
+    (text_search.code_edit_join, text_search.CODE_EDIT_JOIN_SQL),
+    (student_changes.insert_ignore_existing_students, student_changes.INSERT_IGNORE_EXISTING_STUDENTS_SQL),
+    (student_changes.delete_students_restrict, student_changes.DELETE_STUDENTS_RESTRICT_SQL),
+    (student_changes.update_students_by_key, student_changes.UPDATE_STUDENTS_BY_KEY_SQL),
+    (student_changes.insert_students_checked, student_changes.INSERT_STUDENTS_CHECKED_SQL),
+    (table_rules.check_constraints, table_rules.CHECK_CONSTRAINTS_SQL),
+    (enrolment.enrolment_request_prechecks, enrolment.ENROLMENT_REQUEST_PRECHECKS_SQL),
+    (catalogue.reprice_subjects, catalogue.REPRICE_SUBJECTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES3, ids=[c[0].__name__ for c in CASES3])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_text_and_maintenance_match_reference_sql(spark, request, job, sql, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), sql, data_dir)
