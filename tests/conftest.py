@@ -1,11 +1,7 @@
-"""Shared fixtures: one local Spark session, the test-data folders, and a
-comparison of a Spark result with reference SQL run in DuckDB."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
@@ -13,9 +9,6 @@ import pytest
 
 from claustro.session import build_session
 
-TABLES = ["profesores", "asignaturas", "alumnos", "matriculas", "solicitudes", "cambios_alumnos",
-          "auditoria", "proveedores", "piezas", "proveedor_piezas", "planos"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -42,51 +35,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def _norm(v, places=6):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), places)
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.asDict().items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def duckdb_rows(sql: str, data_dir: str):
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        p = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def assert_same_rows(df, sql: str, data_dir: str, places: int = 6):
-    """Spark rows equal DuckDB rows as multisets, by column order."""
-    cols, ref = duckdb_rows(sql, data_dir)
-    got = [tuple(r) for r in df.collect()]
-    assert len(df.columns) == len(cols), (df.columns, cols)
-    g = sorted((tuple(_norm(v, places) for v in r) for r in got), key=_key)
-    e = sorted((tuple(_norm(v, places) for v in r) for r in ref), key=_key)
-    assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
-    for a, b in zip(g, e):
-        assert a == b, f"{a} != {b}"

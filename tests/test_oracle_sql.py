@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from claustro.plans import catalogue, enrolment, listings, pages, stats, student_changes, table_rules, text_search, views
-from conftest import assert_same_rows
+from sql_compare import assert_same_rows
 
 CASES = [
     (listings.students_by_surname_prefix, listings.STUDENTS_BY_SURNAME_PREFIX_SQL),
