@@ -1,10 +1,11 @@
 """Table-to-table similarity joins without comparing all pairs.
 
 * ``trigram_self_join``: pairs of texts whose trigram Jaccard similarity is at
-  least t. Prefix filtering (Chaudhuri et al. 2006; Bayardo et al. 2007): order
-  trigrams globally by rarity; two sets with Jaccard >= t share a trigram among
-  the first |A| - ceil(t|A|) + 1 of each; candidates also pass the length filter
-  t|A| <= |B| <= |A|/t. Candidates are verified on the full trigram sets.
+  least t. Prefix filtering (Chaudhuri et al. 2006; Bayardo et al. 2007, with
+  the shorter index prefix of AllPairs): order trigrams globally by rarity; two
+  sets with Jaccard >= t share a trigram among their prefixes; candidates also
+  pass the length filter |B| <= |A|/t. Candidates are verified on the full
+  trigram sets.
 * ``edit_one_self_join``: pairs of strings at Levenshtein distance 1. Every such
   pair shares a key of the deletion neighbourhood (the string itself or the string
   with one character removed; Bocek et al., FastSS), so an equi-join on those keys
@@ -22,22 +23,35 @@ _EPS = 1e-9
 
 
 def trigram_self_join(values: DataFrame, col: str, threshold: float) -> DataFrame:
-    """Distinct values of ``col``; rows (a, b, similitud) with a < b and similarity >= threshold."""
+    """Distinct values of ``col``; rows (a, b, similitud) with a < b and similarity >= threshold.
+
+    For a pair ordered by (size, value) as (A, B), |A| <= |B|, Jaccard >= t needs an
+    overlap of at least 2t/(1+t)|A| and at least t|B|; so A is indexed with its
+    first |A| - ceil(2t/(1+t)|A|) + 1 trigrams and B probes with its first
+    |B| - ceil(t|B|) + 1, both in the global rarity order. The candidate join is
+    spread over the session's parallelism on the trigram key, because its output
+    is far larger than its input."""
     t = float(threshold)
+    spark = values.sparkSession
+    parts = spark.sparkContext.defaultParallelism
     sets = (values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct()
             .select("v", trigrams(F.col("v")).alias("g")).withColumn("n", F.size("g")).filter(F.col("n") > 0))
     grams = sets.select("v", "n", F.explode("g").alias("tok"))
     freq = grams.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
     ranked = (grams.join(freq, "tok")
               .groupBy("v", "n").agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("ordered")))
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(t) - F.lit(_EPS)) + 1
-    prefixes = ranked.select("v", "n", F.explode(F.slice("ordered", F.lit(1), prefix_len)).alias("e")) \
-        .select("v", "n", F.col("e.tok").alias("tok"))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.v") < F.col("b.v"))
-                   & (F.col("b.n") >= F.col("a.n") * F.lit(t) - F.lit(_EPS))
+    n = F.col("n")
+    probe_len = n - F.ceil(n * F.lit(t) - F.lit(_EPS)) + 1
+    index_len = n - F.ceil(n * F.lit(2 * t / (1 + t)) - F.lit(_EPS)) + 1
+    tokens = ranked.select("v", "n", F.posexplode("ordered").alias("i", "e")).select(
+        "v", "n", F.col("e.tok").alias("tok"),
+        (F.col("i") < index_len).alias("in_index"), (F.col("i") < probe_len).alias("in_probe"))
+    tokens = tokens.filter("in_probe").repartition(parts, "tok")
+    a, b = tokens.filter("in_index").alias("a"), tokens.alias("b")
+    shorter_first = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.v") < F.col("b.v")))
+    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & shorter_first
                    & (F.col("b.n") * F.lit(t) <= F.col("a.n") + F.lit(_EPS)))
-            .select(F.col("a.v").alias("va"), F.col("b.v").alias("vb")).distinct())
+            .select(F.least("a.v", "b.v").alias("va"), F.greatest("a.v", "b.v").alias("vb")).distinct())
     sa, sb = sets.alias("sa"), sets.alias("sb")
     scored = (cand.join(sa, F.col("va") == F.col("sa.v")).join(sb, F.col("vb") == F.col("sb.v"))
               .select(F.col("va").alias("a"), F.col("vb").alias("b"),

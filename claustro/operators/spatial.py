@@ -22,9 +22,14 @@ CELL_DEGREES = 0.001
 
 
 def pair_with_small_side(big: DataFrame, small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Every big row with every small row. Under the row bound the small side is
+    broadcast and the big side is spread over the session's parallelism first,
+    since each big row fans out to ``n`` output rows."""
     n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.crossJoin(side)
+    if n <= max_rows:
+        parts = big.sparkSession.sparkContext.defaultParallelism
+        return big.repartition(parts).crossJoin(F.broadcast(small))
+    return big.crossJoin(small)
 
 
 def _cell(x):
