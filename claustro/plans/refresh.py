@@ -1,10 +1,13 @@
 """The nightly chain, in order: load and validate the core tables, apply the
 student change feed, decide the enrolment requests, rebuild the academic view and
 recompute the grade statistics. Each step writes its tables under one output
-folder; the job returns what it wrote, table by table."""
+folder; the job returns what it wrote, table by table. Tables of one step that do
+not depend on each other are written by concurrent Spark jobs."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,11 @@ def nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
         written.append((step, name, path))
         return back
 
+    def save_all(step: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            futures = {name: pool.submit(save, df, step, name) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     # 1. load and validate
     checked = validated_tables({t: load(spark, data_dir, t) for t in CORE_TABLES})
     clean = {t: save(acc, "1_carga", t) for t, (acc, _) in checked.items()}
@@ -56,11 +64,13 @@ def nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     # 4. academic view
     save(academic_view(final["matriculas"], final["alumnos"], final["asignaturas"], final["profesores"]), "4_vista", "vista")
     # 5. statistics over the refreshed tables
-    save(stats.monthly_subject_grouping_sets(spark, final_dir), "5_estadisticas", "meses_asignaturas")
-    save(stats.monthly_student_rollup(spark, final_dir), "5_estadisticas", "meses_alumnos")
-    save(stats.monthly_subject_mean(spark, final_dir), "5_estadisticas", "medias")
-    save(stats.top3_subjects_per_month(spark, final_dir), "5_estadisticas", "top3")
-    save(stats.quarterly_grade_totals(spark, final_dir), "5_estadisticas", "trimestres")
+    save_all("5_estadisticas", {
+        "meses_asignaturas": stats.monthly_subject_grouping_sets(spark, final_dir),
+        "meses_alumnos": stats.monthly_student_rollup(spark, final_dir),
+        "medias": stats.monthly_subject_mean(spark, final_dir),
+        "top3": stats.top3_subjects_per_month(spark, final_dir),
+        "trimestres": stats.quarterly_grade_totals(spark, final_dir),
+    })
     counts = [spark.read.parquet(p).select(F.lit(step).alias("paso"), F.lit(name).alias("tabla"))
               .groupBy("paso", "tabla").agg(F.count(F.lit(1)).alias("filas")) for step, name, p in written]
     out = counts[0]
