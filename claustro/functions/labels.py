@@ -92,3 +92,18 @@ def round_half_up_ratio(total_cents, n) -> Column:
     q = ((x - F.pmod(x, y)) / y).cast("decimal(38,0)")
     signed = F.when(s < 0, -q).otherwise(q)
     return (signed.cast("decimal(38,0)") / F.lit(100)).cast("decimal(10,2)")
+
+
+PREVIEW_CHARS = 120
+
+
+def money_text(amount) -> Column:
+    """Two-decimal amount with the euro sign; an em dash when unknown."""
+    a = _col(amount)
+    return F.when(a.isNull(), F.lit("—")).otherwise(F.format_string("%.2f €", a))
+
+
+def preview_text(text, n: int = PREVIEW_CHARS) -> Column:
+    """The first n characters followed by '...' when the text is longer."""
+    t = _col(text)
+    return F.when(F.char_length(t) > n, F.concat(F.substring(t, 1, n), F.lit("..."))).otherwise(t)

@@ -77,6 +77,11 @@ def fold(c) -> Column:
     return out
 
 
+def equals_folded(a, b) -> Column:
+    """Accent- and case-blind equality."""
+    return fold(a) == fold(b if not isinstance(b, str) else F.lit(b))
+
+
 def fold_python(text: str) -> str:
     """The same folding on a Python string, for search texts given as parameters."""
     out = text.lower()

@@ -75,3 +75,21 @@ def positions(df: DataFrame, order: list[Column], name: str, within: list[str] |
     else:
         pos = F.col("_pos")
     return out.withColumn(name, pos.cast("int")).drop("_mid", "_part", "_local", "_off", "_pos", "_rel", "_first")
+
+
+def kth_row(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The row at 0-based offset k of a total order (LIMIT 1 OFFSET k): a top-(k+1)."""
+    return df.orderBy(*order).offset(k).limit(1)
+
+
+def attach_by_rank(df: DataFrame, order: list[Column], values: DataFrame, rank_col: str, value_cols: list[str]) -> DataFrame:
+    """Set columns of the rows at given 1-based positions of a total order from a
+    (rank, values...) table; other rows keep their values (null-safe: a listed
+    null value is set). The values table is small by nature (a keyed list)."""
+    ranked = positions(df, order, "_rank")
+    v = values.select(F.col(rank_col).alias("_rank_v"), *[F.col(c).alias(f"_v_{c}") for c in value_cols]) \
+        .withColumn("_hit", F.lit(True))
+    j = ranked.join(v, ranked["_rank"] == v["_rank_v"], "left")
+    for c in value_cols:
+        j = j.withColumn(c, F.when(F.col("_hit").isNotNull(), F.col(f"_v_{c}")).otherwise(F.col(c)))
+    return j.select(*df.columns)

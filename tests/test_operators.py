@@ -97,3 +97,24 @@ def test_snapshot_diff_reports_net_changes(spark):
     new = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0), (4, "d", None)], "id bigint, x string, y double")
     got = {r.id: (r.operacion, list(r.columnas_cambiadas)) for r in snapshot_diff(old, new, "id", ["x", "y"]).collect()}
     assert got == {2: ("UPDATE", ["y"]), 3: ("DELETE", []), 4: ("INSERT", [])}
+
+
+def test_kth_row_and_attach_by_rank(spark):
+    from claustro.operators.paging import attach_by_rank, kth_row
+    df = spark.createDataFrame([(i, None) for i in (5, 3, 9, 1)], "id bigint, g string")
+    assert kth_row(df, [F.col("id")], 2).first().id == 5
+    values = spark.createDataFrame([(1, "a"), (3, "c")], "k int, g string")
+    got = {r.id: r.g for r in attach_by_rank(df, [F.col("id")], values, "k", ["g"]).collect()}
+    assert got == {1: "a", 3: None, 5: "c", 9: None}
+
+
+def test_display_labels(spark):
+    from claustro.functions.labels import money_text, preview_text
+    from claustro.functions.text import equals_folded
+    df = spark.createDataFrame([("1234.5", "x" * 130, "García"), (None, "short", "GARCIA")],
+                               "m string, t string, n string")
+    rows = df.select(money_text(F.col("m").cast("decimal(10,2)")).alias("m"), preview_text("t").alias("t"),
+                     equals_folded("n", "garcia").alias("e")).collect()
+    assert rows[0].m == "1234.50 €" and rows[1].m == "—"
+    assert rows[0].t == "x" * 120 + "..." and rows[1].t == "short"
+    assert rows[0].e and rows[1].e
