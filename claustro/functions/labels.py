@@ -100,7 +100,8 @@ PREVIEW_CHARS = 120
 def money_text(amount) -> Column:
     """Two-decimal amount with the euro sign; an em dash when unknown."""
     a = _col(amount)
-    return F.when(a.isNull(), F.lit("—")).otherwise(F.format_string("%.2f €", a))
+    return F.when(a.isNull(), F.lit("—")).otherwise(
+        F.concat(F.round(a.cast("decimal(38,4)"), 2).cast("decimal(38,2)").cast("string"), F.lit(" €")))
 
 
 def preview_text(text, n: int = PREVIEW_CHARS) -> Column:
