@@ -256,3 +256,17 @@ WITH f AS (
 SELECT *, (SELECT count(*) FROM f) AS total, greatest(1, CAST(ceil((SELECT count(*) FROM f) / 20) AS BIGINT)) AS total_pages
 FROM (SELECT * FROM f ORDER BY fecha_hora DESC, id DESC LIMIT 20 OFFSET 20) p
 """
+
+
+def audit_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows per audited table, month of the change ('YYYY-MM', null when the
+    instant is unknown) and operation, for the audit overview."""
+    log = load(spark, data_dir, "auditoria")
+    return (log.groupBy("tabla", F.date_format("fecha_hora", "yyyy-MM").alias("mes"), "operacion")
+            .agg(F.count(F.lit(1)).alias("filas")))
+
+
+AUDIT_ACTIVITY_BY_MONTH_SQL = """
+SELECT tabla, strftime(fecha_hora, '%Y-%m') AS mes, operacion, count(*) AS filas
+FROM auditoria GROUP BY 1, 2, 3
+"""

@@ -132,3 +132,27 @@ SELECT mes, puesto, asignatura, media FROM (
   FROM (""" + MONTHLY_SUBJECT_MEAN_SQL + """) mm
 ) t WHERE puesto <= 3
 """
+
+
+def subject_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject with graded enrolments: graded and passed counts and the pass
+    percentage, rounded half-up to two decimals from the exact ratio."""
+    m = _graded(spark, data_dir)
+    counts = (m.groupBy("asignatura_id")
+              .agg(F.count(F.lit(1)).alias("calificadas"),
+                   F.count(F.when(F.col("calificacion") >= labels.PASS_MARK, F.lit(1))).alias("aprobadas")))
+    s = load(spark, data_dir, "asignaturas").select("id", "codigo", "nombre")
+    return counts.join(s, counts["asignatura_id"] == s["id"]).select(
+        "asignatura_id", "codigo", "nombre", F.col("calificadas").cast("bigint"), F.col("aprobadas").cast("bigint"),
+        labels.round_half_up_ratio(F.col("aprobadas") * 10000, F.col("calificadas")).alias("porcentaje_aprobados"))
+
+
+SUBJECT_PASS_RATES_SQL = """
+SELECT m.asignatura_id, s.codigo, s.nombre, count(*) AS calificadas,
+       count(*) FILTER (WHERE m.calificacion >= 5) AS aprobadas,
+       CAST((2 * CAST(count(*) FILTER (WHERE m.calificacion >= 5) AS HUGEINT) * 10000 + count(*)) // (2 * count(*)) AS DECIMAL(20,0)) / 100
+         AS porcentaje_aprobados
+FROM matriculas m JOIN asignaturas s ON s.id = m.asignatura_id
+WHERE m.calificacion IS NOT NULL
+GROUP BY m.asignatura_id, s.codigo, s.nombre
+"""

@@ -59,6 +59,8 @@ CASES2 = [
     (stats.monthly_subject_grouping_sets, stats.MONTHLY_SUBJECT_GROUPING_SETS_SQL),
     (stats.monthly_subject_mean, stats.MONTHLY_SUBJECT_MEAN_SQL),
     (stats.top3_subjects_per_month, stats.TOP3_SUBJECTS_PER_MONTH_SQL),
+    (stats.subject_pass_rates, stats.SUBJECT_PASS_RATES_SQL),
+    (pages.audit_activity_by_month, pages.AUDIT_ACTIVITY_BY_MONTH_SQL),
 ]
 
 
