@@ -111,3 +111,17 @@ def test_validated_load_counts_and_rerun(spark, sf001, tmp_path):
 def test_view_written_as_table(spark, sf001, tmp_path):
     path = views.write_academic_view(spark, sf001, str(tmp_path / "v"))
     assert spark.read.parquet(path).count() == views.build_academic_view(spark, sf001).count()
+
+
+def test_binary_drawings_load_with_extension_and_type(spark, tmp_path):
+    from claustro.functions.labels import mime_type
+    from claustro.sources.tables import load_binary_files
+    # made-up drawing bytes for the test
+    files = {"12.png": b"\x89PNG\r\n\x1a\n", "7.JPG": b"\xff\xd8\xff", "30.svg": b"<svg/>"}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    rows = {r.part_id: r for r in load_binary_files(spark, str(tmp_path / "*"))
+            .select("part_id", "file_extension", "drawing_data", mime_type("file_extension").alias("mime")).collect()}
+    assert rows[12].mime == "image/png" and bytes(rows[12].drawing_data) == files["12.png"]
+    assert rows[7].file_extension == "JPG" and rows[7].mime == "image/jpeg"
+    assert rows[30].mime == "application/octet-stream"
