@@ -13,6 +13,7 @@ from claustro.functions import labels
 from claustro.functions.text import full_name
 from claustro.operators.counts import with_child_count
 from claustro.operators.paging import positions
+from claustro.operators.scan import exclusive_prefix
 from claustro.sources.tables import load, save_snapshot
 
 
@@ -260,3 +261,34 @@ SELECT d.part_id, p.part_name, lower(d.file_extension) AS extension,
        octet_length(d.drawing_data) AS bytes, d.drawing_data
 FROM planos d LEFT JOIN piezas p ON p.part_id = d.part_id
 """
+
+
+def enrolment_history_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's enrolments in date order (then enrolment id) with running
+    credits and running spend at the subjects' current prices. Running sums are
+    prefix scans split by year, so a student with a very long history is not one
+    task."""
+    m = load(spark, data_dir, "matriculas").alias("m")
+    a = load(spark, data_dir, "alumnos").select("id")
+    s = load(spark, data_dir, "asignaturas").select(F.col("id").alias("_sid"), "creditos", "precio")
+    rows = (m.join(a, F.col("m.alumno_id") == a["id"], "left_semi")
+            .join(s, F.col("asignatura_id") == F.col("_sid"))
+            .select("alumno_id", F.col("id").alias("matricula_id"), "fecha_matricula", "asignatura_id",
+                    F.col("creditos").cast("bigint").alias("creditos"),
+                    F.coalesce("precio", F.lit(0)).cast("decimal(18,2)").alias("precio")))
+    scanned = exclusive_prefix(rows, ["alumno_id"], ["fecha_matricula", "matricula_id"],
+                               F.year("fecha_matricula").cast("bigint"),
+                               sums=[("_c", "creditos"), ("_g", "precio")])
+    return scanned.select("alumno_id", "matricula_id", "fecha_matricula", "asignatura_id", "creditos",
+                          (F.col("_c") + F.col("creditos")).alias("creditos_acumulados"),
+                          (F.col("_g") + F.col("precio")).cast("decimal(18,2)").alias("gasto_acumulado"))
+
+
+ENROLMENT_HISTORY_PER_STUDENT_SQL = """
+SELECT m.alumno_id, m.id AS matricula_id, m.fecha_matricula, m.asignatura_id, CAST(s.creditos AS BIGINT) AS creditos,
+       sum(s.creditos) OVER w AS creditos_acumulados,
+       CAST(sum(coalesce(s.precio, 0)) OVER w AS DECIMAL(18,2)) AS gasto_acumulado
+FROM matriculas m JOIN asignaturas s ON s.id = m.asignatura_id
+WHERE m.alumno_id IN (SELECT id FROM alumnos)
+WINDOW w AS (PARTITION BY m.alumno_id ORDER BY m.fecha_matricula, m.id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -36,6 +36,7 @@ CASES = [
     (views.parts_with_drawing_flag, views.PARTS_WITH_DRAWING_FLAG_SQL),
     (views.catalog_lists, views.CATALOG_LISTS_SQL),
     (views.load_part_drawings, views.LOAD_PART_DRAWINGS_SQL),
+    (views.enrolment_history_per_student, views.ENROLMENT_HISTORY_PER_STUDENT_SQL),
 ]
 
 
