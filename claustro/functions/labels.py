@@ -82,7 +82,7 @@ def walk_minutes(metres) -> Column:
     return F.bround(_col(metres) / F.lit(WALK_METRES_PER_MINUTE), 0).cast("bigint")
 
 
-def round_half_up_ratio(total_cents, n) -> Column:
+def round_half_up_ratio(total_cents, n, out_type: str = "decimal(10,2)") -> Column:
     """Exact quotient total_cents / (100 n) rounded half-up to 2 decimals, with
     integer arithmetic only (no intermediate rounding of the quotient)."""
     s = _col(total_cents).cast("decimal(38,0)")
@@ -91,7 +91,7 @@ def round_half_up_ratio(total_cents, n) -> Column:
     y = cnt * 2
     q = ((x - F.pmod(x, y)) / y).cast("decimal(38,0)")
     signed = F.when(s < 0, -q).otherwise(q)
-    return (signed.cast("decimal(38,0)") / F.lit(100)).cast("decimal(10,2)")
+    return (signed.cast("decimal(38,0)") / F.lit(100)).cast(out_type)
 
 
 PREVIEW_CHARS = 120

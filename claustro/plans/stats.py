@@ -156,3 +156,36 @@ FROM matriculas m JOIN asignaturas s ON s.id = m.asignatura_id
 WHERE m.calificacion IS NOT NULL
 GROUP BY m.asignatura_id, s.codigo, s.nombre
 """
+
+
+def subject_fill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject and month with enrolments: enrolments of the month, enrolments
+    to date, the seat limit and the share of the limit taken to date (percent,
+    half-up to two decimals; null without a positive limit). Counts are reduced
+    per (subject, month) first; the running total runs over at most one row per
+    month of a subject."""
+    m = load(spark, data_dir, "matriculas").filter(F.col("asignatura_id").isNotNull())
+    monthly = (m.groupBy("asignatura_id", labels.month_label("fecha_matricula").alias("mes"))
+               .agg(F.count(F.lit(1)).alias("matriculas_mes")))
+    w = Window.partitionBy("asignatura_id").orderBy("mes").rowsBetween(Window.unboundedPreceding, 0)
+    s = load(spark, data_dir, "asignaturas").select(F.col("id").alias("_sid"), "limite_alumnos")
+    out = (monthly.withColumn("matriculas_acumuladas", F.sum("matriculas_mes").over(w))
+           .join(s, F.col("asignatura_id") == F.col("_sid")))
+    lim = F.col("limite_alumnos")
+    share = F.when(lim > 0, labels.round_half_up_ratio(F.col("matriculas_acumuladas") * 10000, lim, "decimal(24,2)"))
+    return out.select("asignatura_id", "mes", F.col("matriculas_mes").cast("bigint"),
+                      F.col("matriculas_acumuladas").cast("bigint"), "limite_alumnos", share.alias("ocupacion_pct"))
+
+
+SUBJECT_FILL_BY_MONTH_SQL = """
+SELECT t.asignatura_id, t.mes, t.matriculas_mes, t.matriculas_acumuladas, s.limite_alumnos,
+       CASE WHEN s.limite_alumnos > 0 THEN
+         CAST((2 * CAST(t.matriculas_acumuladas AS HUGEINT) * 10000 + s.limite_alumnos) // (2 * CAST(s.limite_alumnos AS HUGEINT)) AS DECIMAL(20,0)) / 100
+       END AS ocupacion_pct
+FROM (
+  SELECT asignatura_id, mes, n AS matriculas_mes,
+         sum(n) OVER (PARTITION BY asignatura_id ORDER BY mes ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS matriculas_acumuladas
+  FROM (SELECT asignatura_id, strftime(fecha_matricula, '%Y-%m') AS mes, count(*) AS n
+        FROM matriculas WHERE asignatura_id IS NOT NULL GROUP BY 1, 2) x
+) t JOIN asignaturas s ON s.id = t.asignatura_id
+"""

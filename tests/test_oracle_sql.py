@@ -61,6 +61,7 @@ CASES2 = [
     (stats.monthly_subject_mean, stats.MONTHLY_SUBJECT_MEAN_SQL),
     (stats.top3_subjects_per_month, stats.TOP3_SUBJECTS_PER_MONTH_SQL),
     (stats.subject_pass_rates, stats.SUBJECT_PASS_RATES_SQL),
+    (stats.subject_fill_by_month, stats.SUBJECT_FILL_BY_MONTH_SQL),
     (pages.audit_activity_by_month, pages.AUDIT_ACTIVITY_BY_MONTH_SQL),
 ]
 
