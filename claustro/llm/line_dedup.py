@@ -193,7 +193,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
                    .where("(x.role >= 0 or y.role >= 0) and y.line != x.head.line and y.line != x.line "
                           "and struct(y.id, y.line) < struct(x.id, x.line)")
                    .select("x.line", F.col("y.line").alias("against")))
-    gone = near.select("id", "line").distinct().join(found.union(rest), "line", "left_semi")
+    gone = near.select("id", "line").distinct().join(found.union(rest), "line", "left_semi").select("id", "line")
     return met.where("copy").select("id", "line").union(gone).groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
