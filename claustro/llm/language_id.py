@@ -40,9 +40,8 @@ class ByteNetwork:
 
     def pooled(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The strongest response of each filter in each window, and where it is."""
-        found, places = [], []
+        found, places, span = [], [], windows.shape[1] - max(WIDTHS) + 1
         for f in self.filters:
-            span = windows.shape[1] - len(f) + 1
             total = sum(f[k][windows[:, k:k + span]] for k in range(len(f)))
             at = total.argmax(1)
             places.append(at)
@@ -55,22 +54,22 @@ class ByteNetwork:
         return raw / raw.sum(1, keepdims=True)
 
     def predictor(self):
-        """The same scores from tables of byte pairs, which halve the lookups."""
+        """The scores of windows, from tables of what byte pairs add to all filters, which save most lookups."""
+        reach = max(WIDTHS) + max(WIDTHS) % 2
+        wide = np.concatenate([np.pad(f, ((0, reach - len(f)), (0, 0), (0, 0))) for f in self.filters], 2)
         high, low = np.divmod(np.arange(1 << 16), 256)
-        pairs = [[f[k][high] + f[k + 1][low] for k in range(0, len(f) - 1, 2)] for f in self.filters]
+        tables = [wide[k][high] + wide[k + 1][low] for k in range(0, reach, 2)]
 
         def predict(windows: np.ndarray) -> np.ndarray:
-            joined = windows[:, :-1].astype(np.uint16) * np.uint16(256) + windows[:, 1:]
-            found = []
-            for f, pair in zip(self.filters, pairs):
-                span = windows.shape[1] - len(f) + 1
-                total = pair[0][joined[:, :span]]
-                for k in range(1, len(pair)):
-                    total += pair[k][joined[:, 2 * k:2 * k + span]]
-                if len(f) % 2:
-                    total += f[-1][windows[:, len(f) - 1:]]
-                found.append(total.max(1))
-            return self.scores(np.maximum(np.concatenate(found, 1) + self.biases, 0))
+            pairs = np.pad(windows[:, :-1].astype(np.int64) * 256 + windows[:, 1:], ((0, 0), (0, max(WIDTHS) % 2)))
+            span = windows.shape[1] - max(WIDTHS) + 1
+            total = tables[0][pairs[:, :span]]
+            for k, pair in enumerate(tables[1:], 1):
+                total += pair[pairs[:, 2 * k:2 * k + span]]
+            while total.shape[1] > 1:  # halving is much faster than max(1) on rows this short
+                half = (total.shape[1] + 1) // 2
+                total = np.maximum(total[:, :half], total[:, -half:])
+            return self.scores(np.maximum(total[:, 0] + self.biases, 0))
 
         return predict
 
@@ -87,7 +86,7 @@ def windows_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return out.reshape(-1, WINDOW), text, used
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 12, seed: int = 1) -> ByteNetwork:
+def train(texts: list[str], labels: list[str], epochs: int = 8, seed: int = 1) -> ByteNetwork:
     """Fit the network by Adam on up to four windows from across each text."""
     rng, languages = np.random.default_rng(seed), sorted(set(labels))
     data, offsets = byte_view(pa.array(texts, pa.string()))
@@ -149,8 +148,8 @@ def _predict(net: ByteNetwork | None):
             if net and letters.any():
                 windows, text, used = windows_of(*byte_view(batch.column("text")))
                 found = np.zeros((count, len(net.languages)))
-                for at in range(0, len(windows), 256):
-                    part = slice(at, at + 256)
+                for at in range(0, len(windows), 32):
+                    part = slice(at, at + 32)
                     np.add.at(found, text[part], predict(windows[part]) * used[part, None])
                 found /= np.maximum(found.sum(1, keepdims=True), 1e-9)
                 label[letters] = np.array(net.languages, object)[found.argmax(1)][letters]
