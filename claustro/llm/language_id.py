@@ -141,12 +141,12 @@ def labelled_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
 def _predict(net: ByteNetwork | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predict = net.predictor() if net else None
-        for batch in text_slices(batches, "text", 1 << 18):
+        for batch in text_slices(batches, "__text", 1 << 18):
             count = batch.num_rows
             label, score = np.full(count, UNDETERMINED, object), np.zeros(count)
-            letters = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool)
+            letters = batch.column("__letters").to_numpy(zero_copy_only=False).astype(bool)
             if net and letters.any():
-                windows, text, used = windows_of(*byte_view(batch.column("text")))
+                windows, text, used = windows_of(*byte_view(batch.column("__text")))
                 found = np.zeros((count, len(net.languages)))
                 for at in range(0, len(windows), 32):
                     part = slice(at, at + 32)
@@ -154,7 +154,7 @@ def _predict(net: ByteNetwork | None):
                 found /= np.maximum(found.sum(1, keepdims=True), 1e-9)
                 label[letters] = np.array(net.languages, object)[found.argmax(1)][letters]
                 score[letters] = found.max(1)[letters].clip(0, 1)
-            names = [n for n in batch.schema.names if n not in ("text", "letters")]
+            names = [n for n in batch.schema.names if n not in ("__text", "__letters")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(batch.schema.get_field_index(n)) for n in names] + [pa.array(label, pa.string()), pa.array(score)],
                 [*names, "lang_pred", "score"])
@@ -167,9 +167,9 @@ def predict_language(docs: DataFrame, net: ByteNetwork | None, text_col: str = "
 
     A null text or one without a letter gets 'und' and 0, as does every text without a network.
     """
-    rows = docs.select(*keep, F.col(text_col).alias("text"),
-                       F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False)).alias("letters"))
-    schema = rows.drop("text", "letters").schema.add("lang_pred", "string").add("score", "double")
+    rows = docs.select(*keep, F.col(text_col).alias("__text"),
+                       F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False)).alias("__letters"))
+    schema = rows.drop("__text", "__letters").schema.add("lang_pred", "string").add("score", "double")
     return rows.mapInArrow(_predict(net), schema)
 
 

@@ -217,30 +217,30 @@ def _without(min_chars: int, most: float):
                 counts.append(len(own) if text is not None else 0)
                 removed.append(int(drop.sum()))
                 kept.append(text if not drop.any() else "\n".join(x for x, d in zip(text.split("\n"), drop.tolist()) if not d))
+            names = [n for n in batch.schema.names if n not in ("text", "lines")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                ["id", "n_lines", "n_removed", "kept"])
+                [*(batch.column(batch.schema.get_field_index(n)) for n in names), pa.array(counts, pa.int64()),
+                 pa.array(removed, pa.int64()), pa.array(kept, pa.string())], [*names, "n_lines", "n_removed", "kept"])
 
     return run
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS,
-                        min_chars: int = MIN_CHARS, most: float = 1.0) -> DataFrame:
+                        min_chars: int = MIN_CHARS, most: float = 1.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each document without the lines that occur earlier, exactly or within max_edits edits.
 
-    Returns a row per input row: the id, n_lines, n_removed and kept, the text that
-    stays. Earlier means in a document with a smaller id, or before in the same one
+    Returns a row per input row: the id, the columns in `keep`, n_lines, n_removed and
+    kept, the text that stays. Earlier means in a document with a smaller id, or before in the same one
     (there, exact repeats only). Lines under min_chars characters always stay. A
     document of which more than the share `most` would go is left whole: it is a copy,
     for document-level deduplication to remove. Null text stays null and has no lines.
     Rows that share an id count as one document; a row with a null id is cleared of its
     own repeats only.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = docs.schema["id"].dataType.simpleString()
-    return (docs.join(repeated_lines(docs, max_edits, min_chars), "id", "left").select("id", "text", "lines")
-            .mapInArrow(_without(min_chars, most), f"id {kind}, n_lines long, n_removed long, kept string")
-            .withColumnRenamed("id", id_col))
+    rows = docs.select(F.col(id_col).alias("id"), *keep, F.col(text_col).alias("text"))
+    schema = rows.drop("text").schema.add("n_lines", "long").add("n_removed", "long").add("kept", "string")
+    return (rows.join(repeated_lines(rows.select("id", "text"), max_edits, min_chars), "id", "left")
+            .mapInArrow(_without(min_chars, most), schema).withColumnRenamed("id", id_col))
 
 
 def repeated_lines_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,20 +148,21 @@ def model_bytes(path: str | None = None) -> bytes:
 
 
 def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
-    """The rows of docs with ids, begins and ends: every piece's id and the source bytes it stands for.
+    """The rows of docs with ids and ends: every piece's id, and where the source bytes it stands for end.
 
-    Null text gives empty lists, as empty text does. Columns of docs with one of the three names are replaced.
+    A piece's bytes begin where those of the piece before it end, the first one's at 0.
+    Null text gives empty lists, as empty text does. Columns of docs with one of the two names are replaced.
     """
-    new = ["ids", "begins", "ends"]
+    new = ["ids", "ends"]
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], F.col(text_col).alias("__text"))
-    schema = kept.drop("__text").schema.add("ids", "array<int>").add("begins", "array<int>").add("ends", "array<int>")
+    schema = kept.drop("__text").schema.add("ids", "array<int>").add("ends", "array<int>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
         for batch in text_slices(batches, "__text"):
             texts = [t or "" for t in batch.column("__text").to_pylist()]
-            rows = [(ids, *encoder.spans(text, ids)) for text, ids in zip(texts, encoder.ids(texts))]
-            lists = [pa.array([r[k] for r in rows], pa.list_(pa.int32())) for k in range(3)]
+            rows = [(ids, encoder.spans(text, ids)[1]) for text, ids in zip(texts, encoder.ids(texts))]
+            lists = [pa.array([r[k] for r in rows], pa.list_(pa.int32())) for k in range(2)]
             names = [n for n in batch.schema.names if n != "__text"]
             yield pa.RecordBatch.from_arrays([batch.column(batch.schema.get_field_index(n)) for n in names] + lists, names + new)
 
