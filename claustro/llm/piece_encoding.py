@@ -24,6 +24,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from claustro.llm.corpus import table
 from claustro.llm.hashing import text_slices
@@ -155,7 +156,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataF
     """
     new = ["ids", "ends"]
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], F.col(text_col).alias("__text"))
-    schema = kept.drop("__text").schema.add("ids", "array<int>").add("ends", "array<int>")
+    schema = kept.drop("__text").schema.add("ids", ArrayType(IntegerType())).add("ends", ArrayType(IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
