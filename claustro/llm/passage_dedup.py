@@ -72,7 +72,7 @@ def _anchors(window: int):
 
 
 def _windows(window: int):
-    """The windows at shared anchors: two hashes of their words and the first word's index."""
+    """The windows at shared anchors: a hash of their words in two parts, the first word's index, and whether the text has it before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -82,20 +82,26 @@ def _windows(window: int):
             wanted = shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ mix(of.astype(np.uint64))
             hit = np.isin(anchor ^ mix(owner.astype(np.uint64)), wanted)
             at, owner = at[hit], owner[hit]
+            a, b = sequence_hashes(words, window, 3, at), sequence_hashes(words, window, 4, at) >> np.uint64(32)
+            first = np.unique(a ^ mix(owner.astype(np.uint64)), return_index=True)[1]
+            again = np.ones(len(at), bool)
+            again[first] = False
+            # Repeats within a text are known here; keys of their own spread them over the tasks.
+            a[again] = mix(at[again].astype(np.uint64) ^ a[again])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(owner)), as_long(sequence_hashes(words, window, 3, at)),
-                 as_long(sequence_hashes(words, window, 4, at)), pa.array((at - bounds[owner]).astype(np.int32))],
-                ["id", "a", "b", "start"])
+                [batch.column("id").take(pa.array(owner)), as_long(a), pa.array(b.astype(np.uint32).view(np.int32)),
+                 pa.array((at - bounds[owner]).astype(np.int32)), pa.array(again)], ["id", "a", "b", "start", "again"])
 
     return run
 
 
-def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int = 20, copies: DataFrame | None = None) -> DataFrame:
     """The windows of `docs` (id, text) whose words occur earlier: (id, starts), starts being word indexes.
 
     Earlier means in a document with a smaller id, or before in the same document.
     Rows that share an id count as one document; rows with a null id have no place in
-    the order and are left out. Texts shorter than a window and null texts have none.
+    the order and are left out, as are the ids in `copies`. Texts shorter than a window
+    and null texts have none.
     """
     docs = docs.where(F.col("id").isNotNull()).select("id", "text")
     kind = docs.schema["id"].dataType.simpleString()
@@ -104,12 +110,21 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
                .select("id", "anchor", (F.col("again") | F.lag("id").over(by_anchor).isNotNull()
                                         | F.lead("id").over(by_anchor).isNotNull()).alias("shared"))
                .where("shared").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
-    windows = docs.join(anchors, "id").mapInArrow(_windows(window), f"id {kind}, a long, b long, start int")
-    order = F.rank().over(Window.partitionBy("a", "b").orderBy("id", "start"))
-    return (windows.select("id", "start", order.alias("place")).where("place > 1")
+    if copies is not None:
+        anchors = anchors.join(copies, "id", "left_anti")
+    windows = docs.join(anchors, "id").mapInArrow(_windows(window), f"id {kind}, a long, b int, start int, again boolean")
+    order = F.rank().over(Window.partitionBy("a", "b").orderBy("id"))
+    return (windows.select("id", "start", "again", order.alias("place")).where("again or place > 1")
             .groupBy("id").agg(F.collect_set("start").alias("starts")))
 
 
+def later_copies(docs: DataFrame) -> DataFrame:
+    """Ids of `docs` (id, text) whose whole text a document with a smaller id has."""
+    hashed = docs.where("id is not null and text is not null").select("id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    first = hashed.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return hashed.join(first, ["a", "b"]).where("id > first").select("id").distinct()
+
+
 def covered_words(n_words: int, starts: np.ndarray, window: int) -> np.ndarray:
     """Which of a text's words lie in one of the windows."""
     edges = np.zeros(n_words + 1, np.int64)
@@ -122,10 +137,12 @@ def _kept(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             rows = []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts")):
+            for text, starts, copy in zip(batch.column("text").to_pylist(), batch.column("starts"), batch.column("copy").to_pylist()):
                 words = (text or "").encode().split()
                 n = len(words)
-                if starts.is_valid:
+                if copy and n >= window:
+                    words = []
+                elif starts.is_valid:
                     gone = covered_words(n, starts.values.to_numpy(zero_copy_only=False), window)
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 rows.append((n, n - len(words), b" ".join(words)))
@@ -145,8 +162,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    found = repeated_windows(docs, window)
-    return (docs.join(found, "id", "left").select("id", "text", "starts")
+    # Every window of a later copy starts earlier, in the first copy, which also stands for it towards others.
+    copies = later_copies(docs)
+    found = (repeated_windows(docs, window, copies).withColumn("copy", F.lit(False))
+             .unionByName(copies.select("id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy"))))
+    return (docs.join(found, "id", "left").select("id", "text", "starts", "copy")
             .mapInArrow(_kept(window), f"id {kind}, n_words long, n_removed long, kept string")
             .withColumnRenamed("id", id_col))
 
