@@ -8,9 +8,10 @@ more closely than plain MinHash does. Texts that share a part are compared by a
 alignment of their shingles, and those similar enough are linked.
 
 Texts with equal words are one node from the start. Within the texts that share a
-part, each is first compared with the one of the smallest id only; the rest of the
-pairs are looked at only for the texts that this leaves unlinked. Large groups of
-copies therefore cost a comparison per copy, not one per pair, and no link is lost.
+part, each is first compared with the one of the smallest id, then with one picked by
+a hash; the other pairs are compared only where this leaves them unconnected. A large
+group of copies therefore costs a few comparisons per copy, not one per pair, and no
+connection is lost.
 """
 
 from __future__ import annotations
@@ -97,8 +98,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(batch.num_rows):
             keys.append(sketch(labelled_shingles(words[bounds[k]:bounds[k + 1]])).view(np.int64) if sizes[k] else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), as_long(mix(whole[0])), as_long(mix(whole[1])), pa.array(keys, pa.list_(pa.int64()))],
-            ["id", "a", "b", "keys"])
+            [batch.column("id"), as_long(mix(whole[0])), as_long(mix(whole[1])), pa.array(np.maximum(sizes - SHINGLE_WORDS + 1, 1)),
+             pa.array(keys, pa.list_(pa.int64()))], ["id", "a", "b", "n", "keys"])
 
 
 def _similar(least: float):
@@ -135,22 +136,29 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    sketches = checkpointed(docs.mapInArrow(_sketches, f"id {kind}, a long, b long, keys array<long>"))
+    sketches = checkpointed(docs.mapInArrow(_sketches, f"id {kind}, a long, b long, n long, keys array<long>"))
     nodes = (sketches.where("id is not null and keys is not null").groupBy("a", "b")
-             .agg(F.min("id").alias("node"), F.first("keys").alias("keys")))
-    keyed = nodes.select("node", F.explode(F.array_distinct("keys")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = checkpointed(keyed.join(shared, "key").select("key", "node", "head", "n"))
+             .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys")))
+    keyed = nodes.select("node", "n", F.explode(F.array_distinct("keys")).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    members = checkpointed(keyed.join(shared, "key").select("key", "node", "n"))
     texts = checkpointed(docs.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
                          .dropDuplicates(["id"]))
-    star = members.where("node != head").select(F.col("node").alias("u"), F.col("head").alias("v")).distinct()
-    links = checkpointed(_linked(star, texts, similarity))
-    left = (members.where("node != head and n > 2")
-            .join(links.select(F.col("u").alias("node"), F.col("v").alias("head")), ["node", "head"], "left_anti"))
-    rest = (left.select("key", F.col("node").alias("x"), "head")
-            .join(members.select("key", F.col("node").alias("y")), "key").where("x != y and y != head")
-            .select(F.greatest("x", "y").alias("u"), F.least("x", "y").alias("v")).distinct())
-    groups = components(links.union(_linked(rest, texts, similarity)))
+    links = groups = None
+    for order in (F.lit(0), F.xxhash64("key", "node"), None):
+        # A member is compared only with texts that it isn't connected to yet.
+        apart = members.withColumn("class", F.col("node")) if groups is None else members.join(groups, "node", "left").select(
+            "key", "node", "n", F.coalesce("component", "node").alias("class"))
+        if order is not None:
+            other = apart.groupBy("key").agg(F.min(F.struct(order, "node", "n", "class")).alias("o"))
+        else:
+            other = apart.select("key", F.struct("node", "n", "class").alias("o"))
+        pairs = (apart.join(other, "key").where(F.col("class") != F.col("o.class"))
+                 .where(F.least("n", "o.n") >= F.greatest("n", "o.n") * (similarity - 1e-9))
+                 .select(F.greatest("node", "o.node").alias("u"), F.least("node", "o.node").alias("v")).distinct())
+        new = _linked(pairs, texts, similarity)
+        links = checkpointed(new if links is None else links.union(new))
+        groups = components(links)
     classes = nodes.join(groups, "node", "left").select("a", "b", F.coalesce("component", "node").alias("class"))
     return (sketches.join(classes, ["a", "b"], "left")
             .select(F.col("id").alias(id_col),
