@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Sketch parts, and shingles in each: two texts of similarity s share a part with a chance of about 1 - (1 - s**4)**20.
 PARTS, PART_SHINGLES = 20, 4
+#: 64-bit words of the parity bits that tell most dissimilar texts apart before any alignment.
+PARITY_WORDS = 16
 
 
 def labelled_shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -62,6 +64,12 @@ def sketch(shingles: np.ndarray, parts: int = PARTS, size: int = PART_SHINGLES)
     return mix(total ^ factors)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit: texts differ in at least as many shingles as in bits."""
+    counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared shingles in the best alignment, over all distinct ones; 0 where it is under `least`.
 
@@ -89,17 +97,19 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         words, bounds = word_hashes(batch.column("text"))
-        whole, keys = np.zeros((2, batch.num_rows), np.uint64), []
+        whole, keys, bits = np.zeros((2, batch.num_rows), np.uint64), [], []
         sizes = np.diff(bounds)
         for seed in (0, 1):
             factors = multipliers(int(sizes.max()), 7 + seed)
             for k in np.flatnonzero(sizes):
                 whole[seed, k] = (words[bounds[k]:bounds[k + 1]] * factors[:sizes[k]]).sum()
         for k in range(batch.num_rows):
-            keys.append(sketch(labelled_shingles(words[bounds[k]:bounds[k + 1]])).view(np.int64) if sizes[k] else None)
+            shingles = labelled_shingles(words[bounds[k]:bounds[k + 1]])
+            keys.append(sketch(shingles).view(np.int64) if sizes[k] else None)
+            bits.append(parity(shingles))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), as_long(mix(whole[0])), as_long(mix(whole[1])), pa.array(np.maximum(sizes - SHINGLE_WORDS + 1, 1)),
-             pa.array(keys, pa.list_(pa.int64()))], ["id", "a", "b", "n", "keys"])
+             pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))], ["id", "a", "b", "n", "keys", "bits"])
 
 
 def _similar(least: float):
@@ -136,25 +146,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    sketches = checkpointed(docs.mapInArrow(_sketches, f"id {kind}, a long, b long, n long, keys array<long>"))
+    sketches = checkpointed(docs.mapInArrow(_sketches, f"id {kind}, a long, b long, n long, keys array<long>, bits array<long>"))
     nodes = (sketches.where("id is not null and keys is not null").groupBy("a", "b")
-             .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys")))
-    keyed = nodes.select("node", "n", F.explode(F.array_distinct("keys")).alias("key"))
+             .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"),
+                  F.first("bits").alias("bits")))
+    bits = [f"bits{i}" for i in range(PARITY_WORDS)]
+    keyed = nodes.select("node", "n", *[F.col("bits")[i].alias(b) for i, b in enumerate(bits)], F.explode(F.array_distinct("keys")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("sharing")).where("sharing > 1")
-    members = checkpointed(keyed.join(shared, "key").select("key", "node", "n"))
+    members = checkpointed(keyed.join(shared, "key").select("key", "node", "n", *bits))
     texts = checkpointed(docs.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
                          .dropDuplicates(["id"]))
+    different = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"o.{b}"))) for b in bits)
+    most = (F.col("n") + F.col("o.n")) * ((1 - similarity) / (1 + similarity) + 1e-9)
     links = groups = None
     for order in (F.lit(0), F.xxhash64("key", "node"), None):
         # A member is compared only with texts that it isn't connected to yet.
         apart = members.withColumn("class", F.col("node")) if groups is None else members.join(groups, "node", "left").select(
-            "key", "node", "n", F.coalesce("component", "node").alias("class"))
+            "key", "node", "n", *bits, F.coalesce("component", "node").alias("class"))
         if order is not None:
-            other = apart.groupBy("key").agg(F.min(F.struct(order, "node", "n", "class")).alias("o"))
+            other = apart.groupBy("key").agg(F.min(F.struct(order, "node", "n", *bits, "class")).alias("o"))
         else:
-            other = apart.select("key", F.struct("node", "n", "class").alias("o"))
-        pairs = (apart.join(other, "key").where(F.col("class") != F.col("o.class"))
-                 .where(F.least("n", "o.n") >= F.greatest("n", "o.n") * (similarity - 1e-9))
+            other = apart.select("key", F.struct("node", "n", *bits, "class").alias("o"))
+        pairs = (apart.join(other, "key").where((F.col("class") != F.col("o.class")) & (different <= most))
                  .select(F.greatest("node", "o.node").alias("u"), F.least("node", "o.node").alias("v")).distinct())
         new = _linked(pairs, texts, similarity)
         links = checkpointed(new if links is None else links.union(new))
