@@ -104,8 +104,9 @@ def cancellations(matriculas: DataFrame, asignaturas: DataFrame, ids: DataFrame)
 def write_cancellations(matriculas: DataFrame, alumnos: DataFrame, asignaturas: DataFrame, ids: DataFrame,
                         out_dir: str) -> dict[str, str]:
     """Delete found enrolments, add each student's refunds to the balance, and
-    report ids that were not found as errors (they change nothing)."""
-    decided = cancellations(matriculas, asignaturas, ids).cache()
+    report ids that were not found as errors (they change nothing). An id listed
+    more than once is cancelled and refunded once."""
+    decided = cancellations(matriculas, asignaturas, ids.select("matricula_id").distinct()).cache()
     found = decided.filter("encontrada")
     remaining = matriculas.join(found.select(F.col("matricula_id").alias("id")), "id", "left_anti")
     refunds = found.groupBy("alumno_id").agg(F.sum("reembolso").alias("_r"))

@@ -26,7 +26,7 @@ def _and(*preds):
     out = F.lit(True)
     for p in preds:
         if p is not None:
-            out = out & F.coalesce(p, F.lit(False))
+            out = out & p
     return out
 
 

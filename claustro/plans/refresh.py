@@ -46,6 +46,10 @@ def nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     save(quarantine, "1_carga", "cuarentena")
     # 2. student changes
     feed = normalize_feed(load(spark, data_dir, "cambios_alumnos"), "cambio_id", FEED_REQUIRED)
+    # A student with enrolments can't be deleted: the final tables must keep the keys that step 1 enforces.
+    enrolled = clean["matriculas"].select(F.col("alumno_id").alias("id")).distinct()
+    refused = save(feed.filter("op = 'DELETE'").join(enrolled, "id", "left_semi").select("cambio_id", "id"), "2_cambios", "borrados_rechazados")
+    feed = feed.join(refused, "cambio_id", "left_anti")
     alumnos = save(apply_changes(clean["alumnos"], feed), "2_cambios", "alumnos")
     save(audit_changes(clean["alumnos"], feed), "2_cambios", "auditoria_alumnos")
     # 3. enrolment requests

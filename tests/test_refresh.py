@@ -18,3 +18,7 @@ def test_chain_steps_are_consistent(spark, sf001, tmp_path):
     assert summary[("final", "alumnos")] == summary[("2_cambios", "alumnos")]
     assert summary[("4_vista", "vista")] <= summary[("final", "matriculas")]
     assert summary[("5_estadisticas", "top3")] <= 3 * summary[("5_estadisticas", "medias")]
+    final = {t: spark.read.parquet(f"{out}/final/{t}.parquet") for t in ("alumnos", "matriculas")}
+    orphans = final["matriculas"].join(final["alumnos"].selectExpr("id alumno_id"), "alumno_id", "left_anti")
+    assert orphans.where("alumno_id is not null").count() == 0
+    assert summary[("2_cambios", "borrados_rechazados")] > 0

@@ -125,3 +125,24 @@ def test_binary_drawings_load_with_extension_and_type(spark, tmp_path):
     assert rows[12].mime == "image/png" and bytes(rows[12].drawing_data) == files["12.png"]
     assert rows[7].file_extension == "JPG" and rows[7].mime == "image/jpeg"
     assert rows[30].mime == "application/octet-stream"
+
+
+def test_invalid_translation_text_counts_as_none(spark):
+    from claustro.functions.json_i18n import translation_keys, translations
+    texts = ['{"en":"a"}', '{"en":"a"} xyz', '{"en":"a"}}', "{'en':'a'}", '{"en":"a"},{"en":"b"}', "[1]", "", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select(
+        "k", translations("t")["en"].alias("en"), translation_keys("t").alias("keys")).orderBy("k").collect()
+    assert [r.en for r in rows] == ["a"] + [None] * 7
+    assert [r["keys"] for r in rows] == [["en"]] + [[]] * 7
+
+
+def test_repeated_cancellation_refunds_once(spark, sf001, tmp_path):
+    from claustro.plans import catalogue
+    from claustro.sources.tables import load
+    m, a, s = (load(spark, sf001, t) for t in ("matriculas", "alumnos", "asignaturas"))
+    row = m.join(a.selectExpr("id alumno_id"), "alumno_id").join(s.selectExpr("id asignatura_id", "precio").where("precio > 0"), "asignatura_id").first()
+    ids = spark.createDataFrame([(row.id,), (row.id,)], "matricula_id long")
+    out = catalogue.write_cancellations(m, a, s, ids, str(tmp_path))
+    before = a.where(f"id = {row.alumno_id}").first().saldo or 0
+    after = spark.read.parquet(out["alumnos"]).where(f"id = {row.alumno_id}").first().saldo or 0
+    assert after in (0, before + row.precio)
