@@ -166,7 +166,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     copies = later_copies(docs)
     found = (repeated_windows(docs, window, copies).withColumn("copy", F.lit(False))
              .unionByName(copies.select("id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy"))))
-    return (docs.join(found, "id", "left").select("id", "text", "starts", "copy")
+    # The same filter as for the windows' join lets Spark shuffle the texts once for both.
+    known = docs.where(F.col("id").isNotNull()).join(found, "id", "left").select("id", "text", "starts", "copy")
+    unknown = docs.where(F.col("id").isNull()).select("id", "text", F.lit(None).cast("array<int>").alias("starts"),
+                                                      F.lit(False).alias("copy"))
+    return (known.union(unknown)
             .mapInArrow(_kept(window), f"id {kind}, n_words long, n_removed long, kept string")
             .withColumnRenamed("id", id_col))
 
