@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claustro.session import checkpoint_root
+from claustro.session import checkpoint_root, scratch_path
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -14,6 +14,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of df, written as Parquet to the shared checkpoint folder.
+
+    Unlike a checkpoint, a written table has a size that the planner reads, so it
+    broadcasts a small one and shuffles a large one."""
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of `edges` (u, v) is connected to: (node, component).
 

@@ -8,10 +8,10 @@ more closely than plain MinHash does. Texts that share a part are compared by a
 alignment of their shingles, and those similar enough are linked.
 
 Texts with equal words are one node from the start. Within the texts that share a
-part, each is first compared with the one of the smallest id, then with one picked by
-a hash; the other pairs are compared only where this leaves them unconnected. A large
-group of copies therefore costs a few comparisons per copy, not one per pair, and no
-connection is lost.
+part, each is first compared with the one of the smallest id, then in a few rounds with
+one picked by a hash; the other pairs are compared only where this leaves them
+unconnected. A large group of copies therefore costs a few comparisons per copy, not
+one per pair, and no connection is lost.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claustro.llm.components import checkpointed, components
+from claustro.llm.components import checkpointed, components, stored
 from claustro.llm.corpus import table
 from claustro.llm.hashing import as_long, mix, multipliers, sequence_hashes, text_slices, word_hashes
 
@@ -34,6 +34,8 @@ SIMILARITY = 0.8
 PARTS, PART_SHINGLES = 20, 4
 #: 64-bit words of the parity bits that tell most dissimilar texts apart before any alignment.
 PARITY_WORDS = 16
+#: Rounds that compare each text with one picked by a hash, before all pairs still unconnected are compared.
+PICKS = 3
 
 
 def labelled_shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -130,6 +132,9 @@ def _similar(least: float):
 def _linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (u, v) of text ids whose texts are similar."""
     kind = texts.schema["id"].dataType.simpleString()
+    pairs = stored(pairs)
+    compared = pairs.select(F.col("u").alias("id")).union(pairs.select("v"))
+    texts = texts.join(compared, "id", "left_semi")
     return (pairs.join(texts.select(F.col("id").alias("u"), "text"), "u")
             .join(texts.select(F.col("id").alias("v"), F.col("text").alias("other")), "v")
             .select("u", "v", "text", "other").mapInArrow(_similar(least), f"u {kind}, v {kind}"))
@@ -159,7 +164,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     different = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"o.{b}"))) for b in bits)
     most = (F.col("n") + F.col("o.n")) * ((1 - similarity) / (1 + similarity) + 1e-9)
     links = groups = None
-    for order in (F.lit(0), F.xxhash64("key", "node"), None):
+    for order in (F.lit(0), *[F.xxhash64(F.lit(k), "key", "node") for k in range(PICKS)], None):
         # A member is compared only with texts that it isn't connected to yet.
         apart = members.withColumn("class", F.col("node")) if groups is None else members.join(groups, "node", "left").select(
             "key", "node", "n", *bits, F.coalesce("component", "node").alias("class"))
@@ -167,11 +172,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             other = apart.groupBy("key").agg(F.min(F.struct(order, "node", "n", *bits, "class")).alias("o"))
         else:
             other = apart.select("key", F.struct("node", "n", *bits, "class").alias("o"))
-        pairs = (apart.join(other, "key").where((F.col("class") != F.col("o.class")) & (different <= most))
+        once = F.lit(True) if order is not None else F.col("node") > F.col("o.node")
+        pairs = (apart.join(other, "key").where(once & (F.col("class") != F.col("o.class")) & (different <= most))
                  .select(F.greatest("node", "o.node").alias("u"), F.least("node", "o.node").alias("v")).distinct())
         new = _linked(pairs, texts, similarity)
         links = checkpointed(new if links is None else links.union(new))
-        groups = components(links)
+        groups = stored(components(links))
     classes = nodes.join(groups, "node", "left").select("a", "b", F.coalesce("component", "node").alias("class"))
     return (sketches.join(classes, ["a", "b"], "left")
             .select(F.col("id").alias(id_col),
