@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claustro.session import checkpoint_root, scratch_path
@@ -17,8 +17,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """The rows of df, written as Parquet to the shared checkpoint folder.
 
-    Unlike a checkpoint, a written table has a size that the planner reads, so it
-    broadcasts a small one and shuffles a large one."""
+    This cuts the lineage. Unlike a checkpoint, a written table is computed once and has
+    a size that the planner reads, so it broadcasts a small one and shuffles a large one."""
     path = scratch_path(df.sparkSession, "stored")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -32,8 +32,7 @@ def components(edges: DataFrame) -> DataFrame:
     are gathered, so a node with very many neighbours needs no large group; rounds
     grow with the logarithm of the longest path.
     """
-    edges = checkpointed(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-                         .where("u != v").distinct())
+    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u != v").distinct()
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
@@ -41,11 +40,12 @@ def components(edges: DataFrame) -> DataFrame:
         edges = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
         low = edges.groupBy("u").agg(F.min("v").alias("m"))
         linked = edges.join(low, "u")
-        edges = checkpointed(linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
-                             .union(linked.select("u", "m")).where("u != v").distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
+        seen = Observation()
+        edges = stored(linked.select(F.col("v").alias("u"), F.col("m").alias("v")).union(linked.select("u", "m"))
+                       .where("u != v").distinct()
+                       .observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")))
+        if seen.get == before:
             break
-        before = state
+        before = seen.get
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select(F.col("v"), F.col("v")).distinct())

@@ -8,8 +8,8 @@ more closely than plain MinHash does. Texts that share a part are compared by a
 alignment of their shingles, and those similar enough are linked.
 
 Texts with equal words are one node from the start. Within the texts that share a
-part, each is first compared with the one of the smallest id, then in a few rounds with
-one picked by a hash; the other pairs are compared only where this leaves them
+part, each is first compared with the one of the smallest id, then with a few picked by
+a hash; the other pairs are compared only where this leaves them
 unconnected. A large group of copies therefore costs a few comparisons per copy, not
 one per pair, and no connection is lost.
 """
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claustro.llm.components import checkpointed, components, stored
+from claustro.llm.components import components, stored
 from claustro.llm.corpus import table
 from claustro.llm.hashing import as_long, mix, multipliers, sequence_hashes, text_slices, word_hashes
 
@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 PARTS, PART_SHINGLES = 20, 4
 #: 64-bit words of the parity bits that tell most dissimilar texts apart before any alignment.
 PARITY_WORDS = 16
-#: Rounds that compare each text with one picked by a hash, before all pairs still unconnected are compared.
+#: Texts picked by a hash that each text is compared with, before all pairs still unconnected are compared.
 PICKS = 3
 
 
@@ -124,20 +124,20 @@ def _similar(least: float):
                 if partners[k] != last or other is None:
                     last, other = partners[k], labelled_shingles(word_hashes(batch.column("other").slice(k, 1))[0])
                 found.append(aligned_similarity(labelled_shingles(words[bounds[k]:bounds[k + 1]]), other, least) > 0)
-            yield pa.RecordBatch.from_arrays([batch.column("u"), batch.column("v")], ["u", "v"]).filter(pa.array(found))
+            yield pa.RecordBatch.from_arrays([batch.column("cu"), batch.column("cv")], ["u", "v"]).filter(pa.array(found))
 
     return run
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (u, v) of text ids whose texts are similar."""
+    """The groups (u, v) that similar texts link, of the pairs (u, v) of text ids in groups (cu, cv)."""
     kind = texts.schema["id"].dataType.simpleString()
     pairs = stored(pairs)
     compared = pairs.select(F.col("u").alias("id")).union(pairs.select("v"))
     texts = texts.join(compared, "id", "left_semi")
-    return (pairs.join(texts.select(F.col("id").alias("u"), "text"), "u")
-            .join(texts.select(F.col("id").alias("v"), F.col("text").alias("other")), "v")
-            .select("u", "v", "text", "other").mapInArrow(_similar(least), f"u {kind}, v {kind}"))
+    return stored(pairs.join(texts.select(F.col("id").alias("u"), "text"), "u")
+                  .join(texts.select(F.col("id").alias("v"), F.col("text").alias("other")), "v")
+                  .select("v", "cu", "cv", "text", "other").mapInArrow(_similar(least), f"u {kind}, v {kind}").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -151,37 +151,47 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    sketches = checkpointed(docs.mapInArrow(_sketches, f"id {kind}, a long, b long, n long, keys array<long>, bits array<long>"))
-    nodes = (sketches.where("id is not null and keys is not null").groupBy("a", "b")
-             .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"),
-                  F.first("bits").alias("bits")))
+    sketches = stored(docs.mapInArrow(_sketches, f"id {kind}, a long, b long, n long, keys array<long>, bits array<long>"))
+    nodes = stored(sketches.where("id is not null and keys is not null").groupBy("a", "b")
+                   .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"),
+                        F.first("bits").alias("bits")))
     bits = [f"bits{i}" for i in range(PARITY_WORDS)]
     keyed = nodes.select("node", "n", *[F.col("bits")[i].alias(b) for i, b in enumerate(bits)], F.explode(F.array_distinct("keys")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("sharing")).where("sharing > 1")
-    members = checkpointed(keyed.join(shared, "key").select("key", "node", "n", *bits))
-    texts = checkpointed(docs.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-                         .dropDuplicates(["id"]))
+    members = stored(keyed.join(shared, "key").select("key", "node", "n", *bits))
+    texts = stored(docs.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]))
     different = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"o.{b}"))) for b in bits)
     most = (F.col("n") + F.col("o.n")) * ((1 - similarity) / (1 + similarity) + 1e-9)
-    links = groups = None
-    for order in (F.lit(0), *[F.xxhash64(F.lit(k), "key", "node") for k in range(PICKS)], None):
+    groups = None
+    for picks in ([F.lit(0)], [F.xxhash64(F.lit(k), "key", "node") for k in range(PICKS)], None):
         # A member is compared only with texts that it isn't connected to yet.
         apart = members.withColumn("class", F.col("node")) if groups is None else members.join(groups, "node", "left").select(
             "key", "node", "n", *bits, F.coalesce("component", "node").alias("class"))
-        if order is not None:
-            other = apart.groupBy("key").agg(F.min(F.struct(order, "node", "n", *bits, "class")).alias("o"))
+        member = F.struct("node", "n", *bits, "class")
+        if picks:
+            other = apart.groupBy("key").agg(F.array_distinct(F.array(*[F.min_by(member, p) for p in picks])).alias("o")).select("key", F.explode("o").alias("o"))
         else:
-            other = apart.select("key", F.struct("node", "n", *bits, "class").alias("o"))
-        once = F.lit(True) if order is not None else F.col("node") > F.col("o.node")
+            other = apart.select("key", member.alias("o"))
+        once = F.lit(True) if picks else F.col("node") > F.col("o.node")
         pairs = (apart.join(other, "key").where(once & (F.col("class") != F.col("o.class")) & (different <= most))
-                 .select(F.greatest("node", "o.node").alias("u"), F.least("node", "o.node").alias("v")).distinct())
-        new = _linked(pairs, texts, similarity)
-        links = checkpointed(new if links is None else links.union(new))
-        groups = stored(components(links))
-    classes = nodes.join(groups, "node", "left").select("a", "b", F.coalesce("component", "node").alias("class"))
-    return (sketches.join(classes, ["a", "b"], "left")
+                 .select(F.greatest("node", "o.node").alias("u"), F.least("node", "o.node").alias("v"),
+                         F.greatest("class", "o.class").alias("cu"), F.least("class", "o.class").alias("cv")).distinct())
+        links = _linked(pairs, texts, similarity)
+        if links.isEmpty():
+            continue
+        # Links lie between the groups found so far, so each step connects a smaller graph.
+        joined = components(links)
+        if groups is not None:
+            inner = joined.select(F.col("node").alias("component"), F.col("component").alias("least"))
+            grown = groups.join(inner, "component", "left").select("node", F.coalesce("least", "component").alias("component"))
+            joined = grown.union(joined.join(groups, "node", "left_anti"))
+        groups = stored(joined)
+    classes = nodes.select("a", "b", F.col("node").alias("class"))
+    if groups is not None:
+        classes = nodes.join(groups, "node", "left").select("a", "b", F.coalesce("component", "node").alias("class"))
+    return (sketches.select("id", "a", "b", F.col("keys").isNull().alias("empty")).join(classes, ["a", "b"], "left")
             .select(F.col("id").alias(id_col),
-                    F.when(F.col("id").isNotNull(), F.when(F.col("keys").isNull(), F.col("id")).otherwise(F.col("class")))
+                    F.when(F.col("id").isNotNull(), F.when(F.col("empty"), F.col("id")).otherwise(F.col("class")))
                     .alias("group_id")))
 
 
