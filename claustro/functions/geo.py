@@ -127,9 +127,43 @@ def _vincenty_metres(lon1, lat1, lon2, lat2, max_iter: int = VINCENTY_MAX_ITERAT
     return np.where(active & converged, dist, np.nan)
 
 
+def _antipodal_metres(lon1, lat1, lon2, lat2):
+    """Distance of nearly antipodal pairs, where the iteration above does not converge.
+
+    Every path to the far side crosses the circle of points 90 degrees from the start,
+    and both halves converge; so the distance is the shortest way through that circle,
+    found on a grid of bearings and refined around the best one."""
+    start, north = np.radians(lat1)[:, None], np.radians(lon1)[:, None]
+
+    def through(bearing):
+        lat = np.arcsin(np.clip(np.cos(start) * np.cos(bearing), -1, 1))
+        lon = north + np.arctan2(np.sin(bearing) * np.cos(start), -np.sin(start) * np.sin(lat))
+        there = [np.broadcast_to(x[:, None], bearing.shape) for x in (lon1, lat1, lon2, lat2)]
+        lon, lat = np.degrees(lon), np.degrees(lat)
+        return _vincenty_metres(there[0], there[1], lon, lat) + _vincenty_metres(lon, lat, there[2], there[3])
+
+    best, step = np.zeros((len(lon1), 1)), np.pi / 36
+    offsets = np.arange(-36, 37)[None, :]
+    while True:
+        bearings = best + offsets * step
+        metres = np.nan_to_num(through(bearings), nan=np.inf)
+        at = np.argmin(metres, axis=1)[:, None]
+        if step < 1e-7:
+            return np.take_along_axis(metres, at, 1)[:, 0]
+        best, step = np.take_along_axis(bearings, at, 1), step / 12
+
+
+def geodesic_metres(lon1, lat1, lon2, lat2):
+    """Metres between points given in degrees as numpy arrays; NaN where an input is not finite."""
+    metres = _vincenty_metres(lon1, lat1, lon2, lat2)
+    far = np.isnan(metres) & np.isfinite(lon1 + lat1 + lon2 + lat2)
+    if far.any():
+        metres[far] = _antipodal_metres(lon1[far], lat1[far], lon2[far], lat2[far])
+    return np.where(np.isinf(metres), np.nan, metres)
+
+
 def _geodesic_batch(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
-    out = _vincenty_metres(lon1.to_numpy(dtype="float64", na_value=np.nan), lat1.to_numpy(dtype="float64", na_value=np.nan),
-                           lon2.to_numpy(dtype="float64", na_value=np.nan), lat2.to_numpy(dtype="float64", na_value=np.nan))
+    out = geodesic_metres(*[x.to_numpy(dtype="float64", na_value=np.nan) for x in (lon1, lat1, lon2, lat2)])
     return pd.Series(out).where(~np.isnan(out), None)
 
 
@@ -141,7 +175,7 @@ def _geodesic_udf():
 def geodesic_distance(p, q) -> Column:
     """Distance in metres on the WGS84 ellipsoid between two points (Vincenty's
     inverse formula, vectorised over Arrow batches); null when a point is not
-    located or the iteration does not converge."""
+    located."""
     p, q = _col(p), _col(q)
     d = _geodesic_udf()(p["lon"], p["lat"], q["lon"], q["lat"])
     return F.when(is_located(p) & is_located(q), d)

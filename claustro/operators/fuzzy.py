@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from claustro.functions.text import similarity_of_sets, trigrams
 
 _EPS = 1e-9
+#: Texts that probe one part of a frequent trigram, about.
+ROWS_PER_PART = 5_000
 
 
 def trigram_self_join(values: DataFrame, col: str, threshold: float) -> DataFrame:
@@ -29,8 +31,9 @@ def trigram_self_join(values: DataFrame, col: str, threshold: float) -> DataFram
     overlap of at least 2t/(1+t)|A| and at least t|B|; so A is indexed with its
     first |A| - ceil(2t/(1+t)|A|) + 1 trigrams and B probes with its first
     |B| - ceil(t|B|) + 1, both in the global rarity order. The candidate join is
-    spread over the session's parallelism on the trigram key, because its output
-    is far larger than its input."""
+    spread over the session's parallelism, because its output is far larger than its
+    input: the probing texts of a frequent trigram are dealt over several parts, and
+    the indexed ones go to each of them."""
     t = float(threshold)
     spark = values.sparkSession
     parts = spark.sparkContext.defaultParallelism
@@ -44,12 +47,14 @@ def trigram_self_join(values: DataFrame, col: str, threshold: float) -> DataFram
     probe_len = n - F.ceil(n * F.lit(t) - F.lit(_EPS)) + 1
     index_len = n - F.ceil(n * F.lit(2 * t / (1 + t)) - F.lit(_EPS)) + 1
     tokens = ranked.select("v", "n", F.posexplode("ordered").alias("i", "e")).select(
-        "v", "n", F.col("e.tok").alias("tok"),
+        "v", "n", F.col("e.tok").alias("tok"), F.ceil(F.col("e.df") / F.lit(ROWS_PER_PART)).cast("int").alias("parts"),
         (F.col("i") < index_len).alias("in_index"), (F.col("i") < probe_len).alias("in_probe"))
-    tokens = tokens.filter("in_probe").repartition(parts, "tok")
-    a, b = tokens.filter("in_index").alias("a"), tokens.alias("b")
+    tokens = tokens.filter("in_probe")
+    a = (tokens.filter("in_index").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+         .repartition(parts, "tok", "part").alias("a"))
+    b = (tokens.withColumn("part", F.pmod(F.hash("v"), F.col("parts"))).repartition(parts, "tok", "part").alias("b"))
     shorter_first = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.v") < F.col("b.v")))
-    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & shorter_first
+    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.part") == F.col("b.part")) & shorter_first
                    & (F.col("b.n") * F.lit(t) <= F.col("a.n") + F.lit(_EPS)))
             .select(F.least("a.v", "b.v").alias("va"), F.greatest("a.v", "b.v").alias("vb")).distinct())
     sa, sb = sets.alias("sa"), sets.alias("sb")

@@ -5,9 +5,8 @@
   broadcast under a row bound; above it the product runs as a partitioned
   cartesian product.
 * ``points_in_polygons``: which points lie strictly inside which polygons. Both
-  sides are keyed by grid cells (the polygon by every cell its bounding box
-  covers, the point by its own cell), equi-joined on the cell, bounding-box
-  pruned, then verified exactly. No all-pairs product is formed.
+  sides are keyed by grid cells of a size that follows the polygon's, equi-joined
+  on the cell, bounding-box pruned, then verified exactly. No all-pairs product is formed.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 from claustro.functions import geo
 
 BROADCAST_MAX_ROWS = 100_000
-CELL_DEGREES = 0.001
+#: Outlines smaller than this, about ten metres, share the finest grid.
+SMALLEST_CELL_DEGREES = 0.0001
 
 
 def pair_with_small_side(big: DataFrame, small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -32,26 +32,28 @@ def pair_with_small_side(big: DataFrame, small: DataFrame, max_rows: int = BROAD
     return big.crossJoin(small)
 
 
-def _cell(x):
-    return F.floor(x / F.lit(CELL_DEGREES)).cast("bigint")
+def points_in_polygons(points: DataFrame, point_col: str, polygons: DataFrame, ring_col: str) -> DataFrame:
+    """Rows of points × polygons where the point is strictly inside the ring.
 
+    An outline is keyed in a grid whose cells, a power of two in degrees, are at least
+    as large as its bounding box, so it covers four cells at most whatever its size. A
+    point is keyed once in every grid in use, of which there are only a few dozen."""
+    polys = polygons.withColumn("_box", geo.bbox(ring_col))
+    extent = F.greatest(F.col("_box.max_lon") - F.col("_box.min_lon"), F.col("_box.max_lat") - F.col("_box.min_lat"))
+    polys = polys.withColumn("_grid", F.ceil(F.log2(F.greatest(extent, F.lit(SMALLEST_CELL_DEGREES)))).cast("int")).where("_grid is not null")
+    grids = [r[0] for r in polys.select("_grid").distinct().collect()]
 
-def points_in_polygons(points: DataFrame, point_col: str, polygons: DataFrame, ring_col: str,
-                       cell: float = CELL_DEGREES) -> DataFrame:
-    """Rows of points × polygons where the point is strictly inside the ring."""
-    c = F.lit(cell)
-    box = geo.bbox(ring_col)
-    polys = polygons.withColumn("_box", box)
-    cells = polys.withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_box.min_lon") / c).cast("bigint"),
-                                                         F.floor(F.col("_box.max_lon") / c).cast("bigint")))) \
-        .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_box.min_lat") / c).cast("bigint"),
-                                                F.floor(F.col("_box.max_lat") / c).cast("bigint"))))
-    pts = (points.withColumn("_px", F.floor(F.col(point_col)["lon"] / c).cast("bigint"))
-           .withColumn("_py", F.floor(F.col(point_col)["lat"] / c).cast("bigint")))
+    def cell(x, grid):
+        return F.floor(x / F.pow(F.lit(2.0), grid)).cast("bigint")
+
+    for axis, name in (("lon", "_cx"), ("lat", "_cy")):
+        polys = polys.withColumn(name, F.explode(F.sequence(cell(F.col(f"_box.min_{axis}"), F.col("_grid")),
+                                                            cell(F.col(f"_box.max_{axis}"), F.col("_grid")))))
     p = F.col(point_col)
-    joined = pts.join(cells, (pts["_px"] == cells["_cx"]) & (pts["_py"] == cells["_cy"]))
-    inside = joined.filter(
+    pts = points.withColumn("_grid", F.explode(F.array(*[F.lit(g) for g in grids]).cast("array<int>")))
+    pts = pts.withColumn("_cx", cell(p["lon"], F.col("_grid"))).withColumn("_cy", cell(p["lat"], F.col("_grid")))
+    inside = pts.join(polys, ["_grid", "_cx", "_cy"]).filter(
         (p["lon"] > F.col("_box.min_lon")) & (p["lon"] < F.col("_box.max_lon"))
         & (p["lat"] > F.col("_box.min_lat")) & (p["lat"] < F.col("_box.max_lat"))
         & geo.strictly_inside(ring_col, point_col))
-    return inside.drop("_box", "_cx", "_cy", "_px", "_py")
+    return inside.drop("_box", "_grid", "_cx", "_cy")

@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 from fractions import Fraction
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from claustro.functions import geo
+from claustro.operators.spatial import points_in_polygons
 from claustro.plans import campus
 
 
@@ -29,6 +31,23 @@ def test_distance_null_for_missing_point(spark):
     assert [r.d for r in got] == [None, None]
 
 
+def test_nearly_antipodal_points_have_a_distance():
+    # published lengths of geodesics that run almost half way round
+    ends = np.array([(0.0, 0.0, 180.0, 0.0), (0.0, 0.0, 179.5, 0.5)]).T
+    assert geo.geodesic_metres(*ends) == pytest.approx([20003931.4586, 19936288.579], abs=0.01)
+
+
+def test_outlines_of_any_size_find_their_points(spark):
+    def box(x, y, size):
+        return [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
+
+    boxes = [("room", box(1.0, 1.0, 0.0005)), ("country", box(-20.0, -20.0, 40.0)), ("flat", [(1.0, 1.0), (1.0, 1.0)]), ("none", None)]
+    outlines = spark.createDataFrame(boxes, "name string, ring array<struct<lon double, lat double>>")
+    points = spark.createDataFrame([(1, (1.0002, 1.0002)), (2, (-19.0, 19.0)), (3, (30.0, 0.0)), (4, None)], "id int, p struct<lon double, lat double>")
+    got = {(r.id, r.name) for r in points_in_polygons(points, "p", outlines, "ring").collect()}
+    assert got == {(1, "room"), (1, "country"), (2, "country")}
+
+
 def _inside_exact(ring, px, py) -> bool:
     px, py = Fraction(px), Fraction(py)
     odd = False

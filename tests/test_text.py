@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claustro.functions.text import fold, fold_python, similarity, trigrams
+from claustro.operators import fuzzy
 from claustro.operators.fuzzy import edit_one_self_join, trigram_self_join
 from claustro.plans import text_search
 
@@ -74,8 +75,9 @@ def test_similarity_examples(spark):
         assert abs(s - exp) < 1e-12
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.9])
-def test_trigram_join_equals_brute_force(spark, sf001, threshold):
+@pytest.mark.parametrize("threshold, part", [(0.3, 5_000), (0.6, 5_000), (0.9, 5_000), (0.3, 3)])
+def test_trigram_join_equals_brute_force(spark, sf001, monkeypatch, threshold, part):
+    monkeypatch.setattr(fuzzy, "ROWS_PER_PART", part)
     names = sorted({r["apellido"] for r in pq.read_table(f"{sf001}/alumnos.parquet").to_pylist()})
     # made-up variants that differ by one letter or accent, to have close pairs
     names += ["Garcia", "García", "Garcías", "GARCIA", "Martinez", "Martínez", "Martines"]
