@@ -171,12 +171,16 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     me = F.struct("id", "line")
     ranked = keys.repartition("key").withColumn("copy", F.rank().over(same) > 1)
     first = F.when(~F.col("copy"), me)
-    head = F.when(F.col("role") >= 0, F.first(first, True).over(before)).otherwise(
-        F.first(F.when(F.col("role") >= 0, first), True).over(before))
-    met = checkpointed(ranked.withColumn("head", head)
-                       .where("copy and role = 0 or not copy and head is not null and head.line != line"))
-    near = met.where("not copy")
-    wanted = (near.select("id", "line").union(near.select("head.id", "head.line")).groupBy("id")
+    indexed = F.when(F.col("role") >= 0, first)
+    # A line that only looks up may have no indexed line before it, but later ones must still find it.
+    ranked = (ranked.withColumn("start", F.first(first, True).over(before))
+              .withColumn("head", F.when(F.col("role") >= 0, F.col("start")).otherwise(F.first(indexed, True).over(before)))
+              .withColumn("last", F.max(indexed).over(Window.partitionBy("key"))))
+    met = checkpointed(ranked.where("copy and role = 0 or not copy and (head.line != line or head is null and start is not null and last > "
+                                    "struct(id, line))").drop("start", "last"))
+    earlier = met.where("not copy")
+    near = earlier.where("head is not null")
+    wanted = (earlier.select("id", "line").union(near.select("head.id", "head.line")).groupBy("id")
               .agg(F.collect_set("line").alias("wanted")))
     texts = checkpointed(docs.join(wanted, "id").select("text", "wanted").mapInArrow(_wanted_lines, "line long, text string")
                          .dropDuplicates(["line"]))
@@ -188,8 +192,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
 
     found = checkpointed(similar(near.select("line", F.col("head.line").alias("against"))))
     open_ = near.join(found, "line", "left_anti").alias("x")
-    earlier = near.alias("y")
-    rest = similar(open_.join(earlier, F.col("x.key") == F.col("y.key"))
+    rest = similar(open_.join(earlier.alias("y"), F.col("x.key") == F.col("y.key"))
                    .where("(x.role >= 0 or y.role >= 0) and y.line != x.head.line and y.line != x.line "
                           "and struct(y.id, y.line) < struct(x.id, x.line)")
                    .select("x.line", F.col("y.line").alias("against")))
