@@ -24,8 +24,9 @@ from claustro.llm.components import checkpointed
 from claustro.llm.corpus import table
 from claustro.llm.hashing import as_long, mix, multipliers, text_slices
 
-#: Lines within this many inserted, deleted or replaced characters are near repeats.
-MAX_EDITS = 1
+#: Near repeats differ by at most one inserted, deleted or replaced character for every EDIT_CHARS of the shorter line,
+#: and by MAX_EDITS: enough for a changed number, date or short word, and not for another sentence.
+MAX_EDITS, EDIT_CHARS = 3, 20
 #: Shorter lines stay: they are headings, list items and the like.
 MIN_CHARS = 20
 
@@ -53,6 +54,11 @@ class Lines:
         return mix((self._sums[at + length] - self._sums[at]) * self._back[at] + length.astype(np.uint64))
 
 
+def allowed_edits(length: np.ndarray, max_edits: int | None) -> np.ndarray:
+    """Edits that lines of these lengths may differ by from longer ones: max_edits, or by length if that is None."""
+    return np.minimum(length // EDIT_CHARS, MAX_EDITS) if max_edits is None else np.full(len(length), max_edits)
+
+
 def _segments(length: np.ndarray, i: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of segment i when lines of `length` are cut into `count`; the last ones are longer."""
     size, longer = length // count, length % count
@@ -60,37 +66,42 @@ def _segments(length: np.ndarray, i: int, count: int) -> tuple[np.ndarray, np.nd
     return i * size + np.maximum(extra, 0), size + (extra >= 0)
 
 
-def segment_keys(lines: Lines, chosen: np.ndarray, max_edits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def segment_keys(lines: Lines, chosen: np.ndarray, max_edits: int | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Keys under which lines meet: (role, places in `chosen`, keys).
 
     Role i from 0 on is a line's own segment i, under which it is indexed and looks up
     lines of its length; role -1 is a lookup only.
     """
-    count, start, length = max_edits + 1, lines.start[chosen], lines.length[chosen]
-    for shorter in range(max_edits + 1):
-        fits = np.flatnonzero(length - shorter >= count)
-        for i in range(count):
-            at, size = _segments(length[fits] - shorter, i, count)
-            label = mix(((length[fits] - shorter) * count + i).astype(np.uint64))
-            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                inside = (at + shift >= 0) & (at + shift + size <= length[fits])
-                key = lines.part(start[fits][inside] + at[inside] + shift, size[inside]) ^ label[inside]
-                yield (i if shorter == shift == 0 else -1), fits[inside], mix(key)
-
-
-def _keys(max_edits: int, min_chars: int):
+    start, length = lines.start[chosen], lines.length[chosen]
+    for shorter in range((MAX_EDITS if max_edits is None else max_edits) + 1):
+        allowed = allowed_edits(length - shorter, max_edits)
+        for edits in np.unique(allowed[allowed >= shorter]).tolist():
+            count = edits + 1
+            fits = np.flatnonzero((allowed == edits) & (length - shorter >= count))
+            for i in range(count):
+                at, size = _segments(length[fits] - shorter, i, count)
+                label = mix(((length[fits] - shorter) * count + i).astype(np.uint64))
+                for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
+                    inside = (at + shift >= 0) & (at + shift + size <= length[fits])
+                    key = lines.part(start[fits][inside] + at[inside] + shift, size[inside]) ^ label[inside]
+                    yield (i if shorter == shift == 0 else -1), fits[inside], mix(key)
+
+
+def _keys(max_edits: int | None, min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             lines = Lines(batch.column("text").to_pylist())
             line = lines.part(lines.start, lines.length)
-            long = np.flatnonzero(lines.length >= max(min_chars, max_edits + 1))
+            long = np.flatnonzero((lines.length >= min_chars) & (lines.length > allowed_edits(lines.length, max_edits)))
             _, first = np.unique(line[long] ^ mix(lines.text[long].astype(np.uint64)), return_index=True)
             chosen = long[first]
             check = mix(line[chosen] * multipliers(1, 9)[0] + lines.length[chosen].astype(np.uint64)
                         + lines.part(lines.start[chosen], lines.length[chosen] // 3))
             for role, at, key in segment_keys(lines, chosen, max_edits):
+                # Copies are told by the first segment's rows; in the others a second hash would only take space.
                 yield pa.RecordBatch.from_arrays(
-                    [as_long(key), pa.array(np.full(len(at), role, np.int8)), as_long(line[chosen[at]]), as_long(check[at]),
+                    [as_long(key), pa.array(np.full(len(at), role, np.int8)), as_long(line[chosen[at]]),
+                     as_long(check[at] if role == 0 else np.zeros(len(at), np.uint64)),
                      batch.column("id").take(pa.array(lines.text[chosen[at]]))], ["key", "role", "line", "check", "id"])
 
     return run
@@ -131,13 +142,17 @@ def within_edits(a: list[str], b: list[str], max_edits: int) -> np.ndarray:
     return result & possible
 
 
-def _near(max_edits: int):
+def _near(max_edits: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             a, b = batch.column("text").to_pylist(), batch.column("other").to_pylist()
-            order, near = np.argsort([len(x) for x in a]), np.zeros(len(a), bool)
-            for part in np.array_split(order, len(order) // 256 + 1):
-                near[part] = within_edits([a[k] for k in part], [b[k] for k in part], max_edits)
+            sizes, near = np.array([len(x) for x in a]), np.zeros(len(a), bool)
+            allowed = allowed_edits(np.minimum(sizes, [len(x) for x in b]), max_edits)
+            for edits in np.unique(allowed).tolist():
+                order = np.flatnonzero(allowed == edits)
+                order = order[np.argsort(sizes[order])]
+                for part in np.array_split(order, len(order) // 256 + 1):
+                    near[part] = within_edits([a[k] for k in part], [b[k] for k in part], edits)
             yield batch.select(["line"]).filter(pa.array(near))
 
     return run
@@ -158,7 +173,7 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([as_long(line[hits]), pa.array(found, pa.string())], ["line", "text"])
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int = MIN_CHARS) -> DataFrame:
     """Lines of `docs` (id, text) that occur, exactly or nearly, in earlier documents: (id, lines), as line hashes.
 
     Of near-equal lines that first occur in the same document, one stays.
@@ -228,9 +243,9 @@ def _without(min_chars: int, most: float):
     return run
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS,
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None,
                         min_chars: int = MIN_CHARS, most: float = 1.0, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Each document without the lines that occur earlier, exactly or within max_edits edits.
+    """Each document without the lines that occur earlier, exactly or within max_edits edits (None: more for longer lines).
 
     Returns a row per input row: the id, the columns in `keep`, n_lines, n_removed and
     kept, the text that stays. Earlier means in a document with a smaller id, or before in the same one
