@@ -60,7 +60,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, co
                text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """Benchmark items in docs: (id, item, coverage, changed), changed telling whether slot values differ.
 
-    coverage is the share of the item's windows found. Items under 2 * window - 1 words
+    coverage is the share of the item's windows found near each other. Items under 2 * window - 1 words
     are too short to tell a leak from chance and are left out, as are rows of either
     table with a null id or text. Repeated rows are reported once.
     """
@@ -81,11 +81,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, co
                             .select("id", plain_words(F.col("text")).alias("words"), template_words(F.col("text")).alias("template")))
     matches = (suspects.select("id", F.explode(_windows("template", window, 1)).alias("w"))
                .select("id", F.col("w.at").alias("at"), F.col("w.key").alias("key")).join(looked_up(item_windows), "key"))
-    lines = matches.groupBy("id", "item", "length", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count("*").alias("n"), F.min("item_at").alias("first"), F.max("item_at").alias("last"))
-    # Words put in or left out shift what follows, so an item may lie on several lines; the longest is checked for its slots.
-    found = (lines.groupBy("id", "item", "length").agg(F.sum("n").alias("n"), F.max(F.struct("n", "shift", "first", "last")).alias("best"))
-             .withColumn("coverage", F.least(F.lit(1.0), F.col("n") / (F.col("length") - (window - 1)))).where(F.col("coverage") >= coverage))
+    lines = matches.groupBy("id", "item", "length", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"))
+    # Words put in or left out shift what follows, so an item may lie on several lines. Those of a stretch as long as the
+    # item count together, each window once; stretches overlap by half. The longest line is checked for its slots.
+    half = F.ceil(F.col("length") / 2)
+    stretch = F.floor(F.col("shift") / half)
+    distinct = lambda lists: F.size(F.array_distinct(F.flatten(F.collect_list(lists))))
+    found = (lines.withColumn("stretch", F.explode(F.array(stretch - 1, stretch))).groupBy("id", "item", "length", "stretch")
+             .agg(F.least(distinct(F.col("places")), distinct(F.transform("places", lambda p: p + F.col("shift")))).alias("n"),
+                  F.max(F.struct(F.size("places").alias("n"), "shift", F.array_min("places").alias("first"), F.array_max("places").alias("last"))).alias("best"))
+             .withColumn("coverage", F.col("n") / (F.col("length") - (window - 1))).where(F.col("coverage") >= coverage))
     size = F.col("best.last") - F.col("best.first") + window
     part = lambda words, at: F.slice(words, at + 1, size)
     slots = F.filter(F.arrays_zip(part(F.col("item_words"), F.col("best.first")).alias("a"), part(F.col("words"), F.col("best.first") + F.col("best.shift")).alias("b"),
@@ -95,8 +100,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, co
     pairs = F.array_distinct(F.transform("slots", lambda s: F.struct(s["a"], s["b"])))
     return (found.join(items, "item").join(suspects, "id").select("id", "item", "coverage", slots.alias("slots"))
             .where(F.size(pairs) == F.size(F.array_distinct(F.transform("slots", lambda s: s["a"]))))
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", F.exists("slots", lambda s: s["a"] != s["b"]).alias("changed"))
-            .distinct())
+            .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
+            .agg(F.max("coverage").alias("coverage"), F.bool_and(F.exists("slots", lambda s: s["a"] != s["b"])).alias("changed")))
 
 
 def benchmark_leaks_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
