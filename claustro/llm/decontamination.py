@@ -83,14 +83,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, co
                .select("id", F.col("w.at").alias("at"), F.col("w.key").alias("key")).join(looked_up(item_windows), "key"))
     lines = matches.groupBy("id", "item", "length", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"))
     # Words put in or left out shift what follows, so an item may lie on several lines. Those of a stretch as long as the
-    # item count together, each window once; stretches overlap by half. The longest line is checked for its slots.
+    # item count together, each window once; stretches overlap by half. Slots are
+    # checked on every line that holds enough windows by itself, or else on the longest: one place may be a leak, another not.
     half = F.ceil(F.col("length") / 2)
     stretch = F.floor(F.col("shift") / half)
     distinct = lambda lists: F.size(F.array_distinct(F.flatten(F.collect_list(lists))))
     found = (lines.withColumn("stretch", F.explode(F.array(stretch - 1, stretch))).groupBy("id", "item", "length", "stretch")
              .agg(F.least(distinct(F.col("places")), distinct(F.transform("places", lambda p: p + F.col("shift")))).alias("n"),
-                  F.max(F.struct(F.size("places").alias("n"), "shift", F.array_min("places").alias("first"), F.array_max("places").alias("last"))).alias("best"))
-             .withColumn("coverage", F.col("n") / (F.col("length") - (window - 1))).where(F.col("coverage") >= coverage))
+                  F.max(F.size("places")).alias("longest"),
+                  F.collect_list(F.struct(F.size("places").alias("n"), "shift", F.array_min("places").alias("first"), F.array_max("places").alias("last"))).alias("lines"))
+             .withColumn("coverage", F.col("n") / (F.col("length") - (window - 1))).where(F.col("coverage") >= coverage)
+             .withColumn("best", F.explode("lines")).drop("lines")
+             .where(F.col("best.n") >= F.least(F.col("longest"), coverage * (F.col("length") - (window - 1)))))
     size = F.col("best.last") - F.col("best.first") + window
     part = lambda words, at: F.slice(words, at + 1, size)
     slots = F.filter(F.arrays_zip(part(F.col("item_words"), F.col("best.first")).alias("a"), part(F.col("words"), F.col("best.first") + F.col("best.shift")).alias("b"),
