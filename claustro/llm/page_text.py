@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,8 @@ def pieces(html: str) -> list[tuple[str, str]]:
     """The page as (tag, text): '' and a text, or the name of a tag, '/' before it if it closes, and ''.
 
     Comments, scripts and the like are gone, as are elements that LEFT_OUT or
-    LEFT_OUT_ROLES name, if they are closed.
+    LEFT_OUT_ROLES name, if they are closed. One that wraps an article, a main element
+    or most of the page's words stays: its name tells of its layout or of a part of it.
     """
     found, at = [], 0
     for m in _PIECE.finditer(html):
@@ -71,10 +73,12 @@ def pieces(html: str) -> list[tuple[str, str]]:
             closing.setdefault(tag[1:], []).append(k)
         elif tag and closing.get(tag):
             ends[k] = closing[tag].pop()
+    words = list(accumulate((len(text.split()) for _, text, _ in found), initial=0))
+    mains = list(accumulate((tag in MAIN for tag, _, _ in found), initial=0))
     kept, k = [], 0
     while k < len(found):
         tag, text, out = found[k]
-        if out and k in ends:
+        if out and k in ends and mains[ends[k]] == mains[k] and 2 * (words[ends[k]] - words[k]) <= words[-1]:
             kept += [(tag, ""), ("/" + tag, "")]
             k = ends[k]
         else:
