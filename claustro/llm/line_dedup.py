@@ -215,7 +215,7 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
     return met.where("copy").select("id", "line").union(gone).groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
-def _without(min_chars: int, most: float):
+def _without(min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             texts = batch.column("text").to_pylist()
@@ -230,8 +230,6 @@ def _without(min_chars: int, most: float):
                 if gone.is_valid:
                     drop |= np.isin(own, gone.values.to_numpy(zero_copy_only=False).view(np.uint64))
                 drop &= size >= min_chars
-                if size[drop].sum() > most * size.sum():
-                    drop[:] = False
                 counts.append(len(own) if text is not None else 0)
                 removed.append(int(drop.sum()))
                 kept.append(text if not drop.any() else "\n".join(x for x, d in zip(text.split("\n"), drop.tolist()) if not d))
@@ -244,21 +242,20 @@ def _without(min_chars: int, most: float):
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None,
-                        min_chars: int = MIN_CHARS, most: float = 1.0, keep: tuple[str, ...] = ()) -> DataFrame:
+                        min_chars: int = MIN_CHARS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each document without the lines that occur earlier, exactly or within max_edits edits (None: more for longer lines).
 
     Returns a row per input row: the id, the columns in `keep`, n_lines, n_removed and
     kept, the text that stays. Earlier means in a document with a smaller id, or before in the same one
-    (there, exact repeats only). Lines under min_chars characters always stay. A
-    document of which more than the share `most` would go is left whole: it is a copy,
-    for document-level deduplication to remove. Null text stays null and has no lines.
+    (there, exact repeats only). Lines under min_chars characters always stay.
+    Null text stays null and has no lines.
     Rows that share an id count as one document; a row with a null id is cleared of its
     own repeats only.
     """
     rows = docs.select(F.col(id_col).alias("id"), *keep, F.col(text_col).alias("text"))
     schema = rows.drop("text").schema.add("n_lines", "long").add("n_removed", "long").add("kept", "string")
     return (rows.join(repeated_lines(rows.select("id", "text"), max_edits, min_chars), "id", "left")
-            .mapInArrow(_without(min_chars, most), schema).withColumnRenamed("id", id_col))
+            .mapInArrow(_without(min_chars), schema).withColumnRenamed("id", id_col))
 
 
 def repeated_lines_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claustro.llm.components import stored
 from claustro.llm.corpus import table
 from claustro.llm.decontamination import find_leaks
 from claustro.llm.language_id import UNDETERMINED, predict_language, trained_on
@@ -20,8 +21,6 @@ from claustro.session import scratch_path
 
 #: A document whose likeliest language is less probable than this is in none of them.
 LEAST_LANGUAGE_SCORE = 0.3
-#: A document that would lose more than this share of its text to line removal is a copy, and left to the next stage.
-MOST_LINES_REMOVED = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,9 +31,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that earlier documents hold; copies of whole documents stay whole for now."""
+    """Documents without the lines that earlier documents hold; those of which nothing is left go.
+
+    Near copies of whole documents go first: without their repeated lines they could no
+    longer be told from new text, and what only a copy holds would count as held."""
+    docs = stored(keep_one_of_near_duplicates(spark, docs, data_dir))
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    kept = drop_repeated_lines(rows, most=MOST_LINES_REMOVED, keep=("row",))
+    kept = drop_repeated_lines(rows, keep=("row",)).where(F.col("kept").rlike(r"\S"))
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
     return kept.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
