@@ -3,8 +3,9 @@
 Near repeats are found by partition: a line is cut into one segment more than the
 edits allowed, so a line within that many edits holds one segment unchanged, at a
 place that the two lengths bound. Every line is indexed by its segments and looks up
-the few substrings that could match in lines as long as itself or shorter. Lines that
-share a segment are compared by a banded, bit-parallel edit distance.
+the few substrings that could match in lines as long as itself or shorter. Long
+lines, which may differ by more, are cut into quarters from both ends instead. Lines
+that share a segment are compared by a banded, bit-parallel edit distance.
 
 A line needs only one earlier near repeat to go. Each is compared with the earliest
 line that shares a segment first, and with the others only if that one is too
@@ -27,6 +28,8 @@ from claustro.llm.hashing import as_long, mix, multipliers, text_slices
 #: Near repeats differ by at most one inserted, deleted or replaced character for every EDIT_CHARS of the shorter line,
 #: and by MAX_EDITS: enough for a changed number, date or short word, and not for another sentence.
 MAX_EDITS, EDIT_CHARS = 3, 20
+#: Long lines meet by quarters whose size changes with every so many characters of length.
+LENGTH_STEP = 16
 #: Shorter lines stay: they are headings, list items and the like.
 MIN_CHARS = 20
 
@@ -77,6 +80,8 @@ def segment_keys(lines: Lines, chosen: np.ndarray, max_edits: int | None) -> Ite
         allowed = allowed_edits(length - shorter, max_edits)
         for edits in np.unique(allowed[allowed >= shorter]).tolist():
             count = edits + 1
+            if max_edits is None and edits == MAX_EDITS:
+                continue
             fits = np.flatnonzero((allowed == edits) & (length - shorter >= count))
             for i in range(count):
                 at, size = _segments(length[fits] - shorter, i, count)
@@ -85,6 +90,30 @@ def segment_keys(lines: Lines, chosen: np.ndarray, max_edits: int | None) -> Ite
                     inside = (at + shift >= 0) & (at + shift + size <= length[fits])
                     key = lines.part(start[fits][inside] + at[inside] + shift, size[inside]) ^ label[inside]
                     yield (i if shorter == shift == 0 else -1), fits[inside], mix(key)
+    if max_edits is None:
+        yield from _quarter_keys(lines, start, length)
+
+
+def _quarter_keys(lines: Lines, start: np.ndarray, length: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The same for lines that may differ by three edits, with few keys.
+
+    Of three edits, one end of the line has at most one. So its outer quarter is
+    unchanged, or its inner one is, and moved by a character at most. Quarters are
+    measured from their end of the line, in a size that lines of about equal length
+    share; a line just over a limit of size also takes the size below.
+    """
+    size = length // LENGTH_STEP
+    for below in (False, True):
+        step = (length - MAX_EDITS) // LENGTH_STEP if below else size
+        fits = np.flatnonzero((length >= MAX_EDITS * EDIT_CHARS) & ((step < size) | (not below)))
+        quarter = step[fits] * (LENGTH_STEP // 4)
+        first, end = start[fits], start[fits] + length[fits]
+        for i, (at, chars) in enumerate(((first, quarter), (first + quarter, quarter - 1), (first + quarter + 1, quarter - 1),
+                                         (end - quarter, quarter), (end - 2 * quarter + 1, quarter - 1), (end - 2 * quarter, quarter - 1))):
+            # The inner quarters lack a character, so that looking up one move finds moves both ways.
+            place = i - (i in (2, 5))
+            label = mix((step[fits] * 8 + place).astype(np.uint64) + np.uint64(1 << 32))
+            yield (place + 6 * below if place == i else -1), fits, mix(lines.part(at, chars) ^ label)
 
 
 def _keys(max_edits: int | None, min_chars: int):
