@@ -1,12 +1,10 @@
-"""Remove passages that occur earlier in the corpus, by relative Lempel-Ziv factoring.
+"""Remove passages that occur earlier in the corpus, by hashes of all windows of words.
 
-All earlier text is the reference. A document is factored against it greedily: a
-factor goes on as long as the next `window` words also occur in the reference, so
-every factor of at least `window` words is a duplicate passage. Factors may come from
-different reference documents; where one ends, the windows across the boundary are
-looked up on their own, so a passage put together from two sources is still found.
+A window of `window` words that also occurs in an earlier document, or before in the
+same one, is a duplicate, and its words go. Overlapping windows join up, so a passage
+of any greater length is found whole, also when its parts come from several documents.
 
-The reference is indexed in two levels, to move little data. Each window names its
+Windows are looked up in two levels, to move little data. Each window names its
 smallest short word sequence as its anchor, so equal windows have equal anchors and
 about one word in eight starts one. Windows are compared only in documents, and only
 at places, whose anchor occurs more than once in the corpus.
