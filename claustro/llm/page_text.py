@@ -48,8 +48,8 @@ def pieces(html: str) -> list[tuple[str, str]]:
     """The page as (tag, text): '' and a text, or the name of a tag, '/' before it if it closes, and ''.
 
     Comments, scripts and the like are gone, as are elements that LEFT_OUT or
-    LEFT_OUT_ROLES name, if they are closed. One that wraps an article, a main element
-    or most of the page's words stays: its name tells of its layout or of a part of it.
+    LEFT_OUT_ROLES name, if they are closed. One that wraps an article or main element
+    stays, or most of the words of a page without either: its name tells of its layout or of a part of it.
     """
     found, at = [], 0
     for m in _PIECE.finditer(html):
@@ -78,7 +78,7 @@ def pieces(html: str) -> list[tuple[str, str]]:
     kept, k = [], 0
     while k < len(found):
         tag, text, out = found[k]
-        if out and k in ends and mains[ends[k]] == mains[k] and 2 * (words[ends[k]] - words[k]) <= words[-1]:
+        if out and k in ends and mains[ends[k]] == mains[k] and (mains[-1] or 2 * (words[ends[k]] - words[k]) <= words[-1]):
             kept += [(tag, ""), ("/" + tag, "")]
             k = ends[k]
         else:
