@@ -11,8 +11,19 @@ import pyarrow.compute as pc
 #: Text is hashed in slices of about this many bytes, which bounds the memory of a task.
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def alphabet(parting: bytes, lower: bool = False) -> np.ndarray:
+    """What each byte counts as within words: 0 if it is in `parting`; with `lower`, A to Z as a to z."""
+    codes = np.arange(1, 257, dtype=np.uint16)
+    if lower:
+        codes[65:91] += 32
+    codes[np.frombuffer(parting, np.uint8)] = 0
+    return codes
+
+
+SPACE = bytes([9, 10, 11, 12, 13, 32])
+WORDS, LOWER_WORDS = alphabet(SPACE), alphabet(SPACE, True)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -54,24 +65,31 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and where each text's words begin.
-
-    Words are runs of bytes other than ASCII white space; null counts as empty.
-    """
-    data, offsets = byte_view(texts)
-    word = ~_SPACE[data]
+def word_starts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the words begin: runs of codes other than 0, each within one text."""
+    word = codes > 0
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins[first] = word[first]
-    starts = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def word_hashes(texts: pa.Array, codes: np.ndarray = WORDS, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and where each text's words begin.
+
+    Words are runs of bytes that `codes` gives a number other than 0, by default all but
+    ASCII white space; null counts as empty.
+    """
+    data, offsets = byte_view(texts)
+    data = codes[data]
+    starts = word_starts(data, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    values = (data[starts[0]:].astype(np.uint64) + np.uint64(1)) * word[starts[0]:]
-    values *= multipliers(int(lengths.max()), 1)[place]
+    values = data[starts[0]:].astype(np.uint64)
+    values *= multipliers(int(lengths.max()), seed)[place]
     return mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets)
 
 
