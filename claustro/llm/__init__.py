@@ -13,4 +13,7 @@ the job that applies it to a whole table of a data folder:
   piece_encoding     subword ids with the source bytes of every piece
   passage_dedup      passages that occur earlier in the corpus
   decontamination    benchmark questions in training text, also with changed values
+  lexical_search     documents that match each query text best, by an index dealt out by term
+  source_divergence  how far the words of each source differ from the rest of its language
+  set_join           documents linked by shared word sequences, without a missed link
 """

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claustro.llm.components import stored
-from claustro.llm.corpus import table
+from claustro.llm.corpus import one_row_per_id, table
 from claustro.llm.hashing import alphabet, as_long, byte_view, owners, text_slices, word_hashes, word_starts
 from claustro.llm.key_filter import key_filter, passes
 
@@ -112,23 +112,13 @@ def _owner_stage(top: int, last: bool):
     return run
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """docs (id, text) without null ids, the texts of rows that share an id joined by a space."""
-    docs = docs.where("id is not null")
-    again = stored(docs.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("id"))
-    if again.isEmpty():
-        return docs
-    joined = docs.join(again, "id").groupBy("id").agg(F.concat_ws(" ", F.collect_list("text")).alias("text"))
-    return docs.join(again, "id", "left_anti").select("id", "text").union(joined)
-
-
 def best_documents(docs: DataFrame, items: DataFrame, top: int = TOP, id_col: str = "doc_id", text_col: str = "text",
                    item_col: str = "item_id", item_text_col: str = "text", shares: tuple[float, ...] = OWNER_SHARES) -> DataFrame:
     """The `top` documents for each item: (item, rank, id, score), by descending score, then ascending id.
 
     A document's score sums, over the item's distinct terms, the term's weight (higher for
     rarer terms) times how much of the document it makes up. Ids are whole numbers. Rows that
-    share an id count as one text; null ids and null texts take no part, and an item
+    share an id count as one text, made up of their different texts; null ids and null texts take no part, and an item
     without terms, or whose terms no document holds, has no rows.
     """
     docs = one_row_per_id(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
