@@ -25,7 +25,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claustro.llm.components import components, stored
@@ -39,6 +39,8 @@ PERCENT = 80
 LARGEST_SMALL = 14
 #: Entries of the frequency table (two megabytes).
 FREQUENCIES = 1 << 18
+#: 64-bit words of the bits by which most pairs that can't be linked are told before their texts are read.
+BIT_WORDS = 8
 #: Members of a list that each of the others is compared with before the rest.
 PICKS = 3
 
@@ -56,14 +58,20 @@ def least_shared(a: int, b: int, percent: int) -> int:
     return -(-percent * (a + b) // (100 + percent))
 
 
+def odd_bits(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit: sets differ in at least as many shingles as in bits."""
+    counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * BIT_WORDS), minlength=64 * BIT_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and digest of every set, and the small sets themselves."""
+    """Size, digest and bits of every set, and the small sets themselves."""
     for batch in text_slices(batches, "text"):
         sets = shingle_sets(batch.column("text"))
         digest = mix(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64))
         small = pa.array([s.view(np.int64) if 0 < len(s) <= LARGEST_SMALL else None for s in sets], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), as_long(digest), pa.array([len(s) for s in sets], pa.int64()), small],
-                                         ["id", "digest", "n", "small"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), as_long(digest), pa.array([len(s) for s in sets], pa.int64()), small,
+                                          pa.array([odd_bits(s) for s in sets], pa.list_(pa.int64()))], ["id", "digest", "n", "small", "bits"])
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,11 +98,11 @@ def frequency_ranks(docs: DataFrame) -> np.ndarray:
 def _list_keys(ranks: np.ndarray, above: int, percent: int):
     """The first shingles of every set that may be linked with one of more than `above` shingles.
 
-    `indexed` marks those under which partners at least as large find the set; the set looks up smaller ones under all."""
+    `place` counts the shingles before a key: partners whose first shingle in common this is can't share those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            keys, sizes, digests, indexed = [], [], [], []
+            keys, sizes, digests, places = [], [], [], []
             for s in shingle_sets(batch.column("text")):
                 n = len(s)
                 if 100 * n < percent * (above + 1):
@@ -109,10 +117,10 @@ def _list_keys(ranks: np.ndarray, above: int, percent: int):
                 keys.append(s[near[np.lexsort((s[near], rank[near]))[:first]]])
                 sizes.append(np.full(len(keys[-1]), n))
                 digests.append(np.full(len(keys[-1]), mix(mix(s).sum(dtype=np.uint64, keepdims=True))[0]))
-                indexed.append(np.arange(len(keys[-1])) < n - least_shared(n, n, percent) + 1)
+                places.append(np.arange(len(keys[-1])))
             if keys:
                 yield pa.RecordBatch.from_arrays([as_long(np.concatenate(keys)), as_long(np.concatenate(digests)), pa.array(np.concatenate(sizes)),
-                                                  pa.array(np.concatenate(indexed))], ["key", "digest", "n", "indexed"])
+                                                  pa.array(np.concatenate(places))], ["key", "digest", "n", "place"])
 
     return run
 
@@ -136,7 +144,7 @@ def _subset_keys(up_to: int, percent: int):
             if keys:
                 at = pa.array(np.concatenate(at))
                 yield pa.RecordBatch.from_arrays([as_long(np.concatenate(keys)), batch.column("digest").take(at), batch.column("n").take(at),
-                                                  pa.array(np.ones(len(at), bool))], ["key", "digest", "n", "indexed"])
+                                                  pa.array(np.zeros(len(at), np.int64))], ["key", "digest", "n", "place"])
 
     return run
 
@@ -176,30 +184,33 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     docs = one_row_per_id(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     kind = docs.schema["id"].dataType.simpleString()
-    sets = stored(docs.mapInArrow(_sets, f"id {kind}, digest long, n long, small array<long>"))
-    nodes = stored(sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("node"), F.first("small").alias("small")))
+    sets = stored(docs.mapInArrow(_sets, f"id {kind}, digest long, n long, small array<long>, bits array<long>"))
+    nodes = stored(sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("node"), F.first("small").alias("small"), F.first("bits").alias("bits")))
     boundary = cheapest_boundary(nodes, percent)
-    keyed = docs.select("text").mapInArrow(_list_keys(frequency_ranks(docs), boundary, percent), "key long, digest long, n long, indexed boolean")
+    keyed = docs.select("text").mapInArrow(_list_keys(frequency_ranks(docs), boundary, percent), "key long, digest long, n long, place long")
     keyed = keyed.union(nodes.where(F.col("n") <= boundary).select("digest", "n", "small").mapInArrow(_subset_keys(boundary, percent), keyed.schema))
-    # One shuffle serves both the choice of lists with several sets and their members.
-    keyed = keyed.repartition("key")
-    one = F.struct("digest", "n", "indexed")
-    shared = keyed.groupBy("key").agg(F.min(one).alias("low"), F.max(one).alias("high"), F.bool_or("indexed").alias("used")).where(
-        "used and (low.digest != high.digest or low.n != high.n)").select("key")
-    members = stored(keyed.join(shared, "key").distinct().join(nodes.select("digest", "n", "node"), ["digest", "n"]).select("key", "node", "n", "indexed"))
+    bits = [f"bits{i}" for i in range(BIT_WORDS)]
+    by_key = Window.partitionBy("key").orderBy("digest", "n")
+    met = lambda other: (other("digest").over(by_key) != F.col("digest")) | (other("n").over(by_key) != F.col("n"))
+    members = stored(keyed.withColumn("met", F.coalesce(met(F.lag), F.lit(False)) | F.coalesce(met(F.lead), F.lit(False))).where("met")
+                     .select("key", "digest", "n", "place").distinct().join(nodes, ["digest", "n"])
+                     .select("key", "node", "n", "place", *[F.col("bits")[i].alias(b) for i, b in enumerate(bits)]))
     texts = stored(docs.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi"))
 
     groups = None
     for picks in ([F.lit(0)], [F.xxhash64(F.lit(k), "key", "node") for k in range(PICKS)], None):
         apart = members.withColumn("class", F.col("node")) if groups is None else members.join(groups, "node", "left").select(
-            "key", "node", "n", "indexed", F.coalesce("component", "node").alias("class"))
-        member = F.struct("node", "n", "indexed", "class")
+            "key", "node", "n", "place", *bits, F.coalesce("component", "node").alias("class"))
+        member = F.struct("node", "n", "place", *bits, "class")
         if picks:
             other = apart.groupBy("key").agg(F.array_distinct(F.array(*[F.min_by(member, p) for p in picks])).alias("o")).select("key", F.explode("o").alias("o"))
         else:
             other = apart.select("key", member.alias("o"))
         once = F.lit(True) if picks else F.col("node") > F.col("o.node")
-        fits = (100 * F.least("n", "o.n") >= percent * F.greatest("n", "o.n")) & (F.col("indexed") | F.col("o.indexed"))
+        left = F.least(F.col("n") - F.col("place"), F.col("o.n") - F.col("o.place"))
+        both = F.col("n") + F.col("o.n")
+        different = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"o.{b}"))) for b in bits)
+        fits = (left * (100 + percent) >= percent * both) & (different * (100 + percent) <= (100 - percent) * both)
         pairs = stored(apart.join(other, "key").where(once & fits & (F.col("class") != F.col("o.class")))
                        .select(F.greatest("node", "o.node").alias("u"), F.least("node", "o.node").alias("v"),
                                F.greatest("class", "o.class").alias("cu"), F.least("class", "o.class").alias("cv")).distinct())
