@@ -27,9 +27,9 @@ from claustro.llm.key_filter import key_filter, passes
 #: Documents of a language that a word must occur in, and the words reported for a source.
 LEAST_DOCUMENTS, TOP_TERMS = 10, 10
 #: Shares of sources times words that a task compares at once.
-CELLS = 2_000_000
+CELLS = 200_000
 #: Bytes of text whose words are counted together before anything is sent on.
-COUNTED_BYTES = 4 << 20
+COUNTED_BYTES = 2 << 20
 #: Words are runs of ASCII letters and of characters beyond ASCII, with A to Z in lower case.
 LETTERS = alphabet(bytes(c for c in range(128) if not chr(c).isalpha()), True)
 
