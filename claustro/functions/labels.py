@@ -108,3 +108,10 @@ def preview_text(text, n: int = PREVIEW_CHARS) -> Column:
     """The first n characters followed by '...' when the text is longer."""
     t = _col(text)
     return F.when(F.char_length(t) > n, F.concat(F.substring(t, 1, n), F.lit("..."))).otherwise(t)
+
+
+def shortened_text(text, most: int = 125, kept: int = 117) -> Column:
+    """A text of more than `most` characters cut to `kept` of them, before the last space among these if any, and '...'."""
+    t = _col(text)
+    head = F.regexp_replace(F.substring(t, 1, kept), r" [^ ]*\z", "")
+    return F.when(F.char_length(t) > most, F.concat(head, F.lit("..."))).otherwise(t)

@@ -4,6 +4,7 @@ character trigrams and edit distance. All run as built-in Spark expressions."""
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 # Letters that fold to two letters: sharp s, and the ae / oe ligatures.
 MULTI_LETTER_FOLDS = [("ß", "ss"), ("æ", "ae"), ("œ", "oe")]
 
+# Hangul syllables are numbered by lead, vowel and tail (0: none) in this block.
+HANGUL_FIRST, HANGUL_LAST, VOWELS, TAILS = 0xAC00, 0xD7A3, 21, 28
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -44,12 +48,13 @@ def equals_ci(a, b) -> Column:
 
 @functools.lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
-    """Translate table derived from the Unicode database: every BMP character whose
+    """Translate table derived from the Unicode database: every character whose
     canonical decomposition differs once combining marks are dropped maps to what is
-    left (or is deleted when nothing is left)."""
+    left (or is deleted when nothing is left). Hangul syllables, which leave several
+    letters, follow from arithmetic instead."""
     mapped_from, mapped_to, deleted = [], [], []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
+    for cp in range(0x80, sys.maxunicode + 1):
+        if 0xD800 <= cp <= 0xDFFF or HANGUL_FIRST <= cp <= HANGUL_LAST:
             continue
         ch = chr(cp)
         if unicodedata.category(ch).startswith("M"):
@@ -57,7 +62,7 @@ def _fold_table() -> tuple[str, str]:
             continue
         nfd = unicodedata.normalize("NFD", ch)
         kept = "".join(x for x in nfd if not unicodedata.category(x).startswith("M"))
-        if kept == ch or len(nfd) == 1:
+        if kept == ch:
             continue
         if len(kept) == 1:
             mapped_from.append(ch)
@@ -67,11 +72,28 @@ def _fold_table() -> tuple[str, str]:
     return "".join(mapped_from) + "".join(deleted), "".join(mapped_to)
 
 
+def _jamo(first: int, count: int) -> Column:
+    return F.lit("".join(chr(first + k) for k in range(count)))
+
+
+def _split_hangul(c: Column) -> Column:
+    """Hangul syllables as the two or three letters that their number is made up of."""
+    def letters(ch: Column) -> Column:
+        number = F.ascii(ch) - HANGUL_FIRST
+        tail = number % TAILS
+        split = F.concat(F.substring(_jamo(0x1100, 19), F.floor(number / (VOWELS * TAILS)).cast("int") + 1, F.lit(1)),
+                         F.substring(_jamo(0x1161, VOWELS), F.floor(number % (VOWELS * TAILS) / TAILS).cast("int") + 1, F.lit(1)),
+                         F.when(tail > 0, F.substring(_jamo(0x11A8, TAILS - 1), tail, F.lit(1))).otherwise(F.lit("")))
+        return F.when(ch.between(chr(HANGUL_FIRST), chr(HANGUL_LAST)), split).otherwise(ch)
+
+    return F.when(c.rlike(f"[{chr(HANGUL_FIRST)}-{chr(HANGUL_LAST)}]"), F.array_join(F.transform(F.split(c, ""), letters), "")).otherwise(c)
+
+
 def fold(c) -> Column:
     """Accent- and case-blind form: lower-case, canonical decomposition with the
     combining marks dropped, and the multi-letter folds. Idempotent."""
     matching, replace = _fold_table()
-    out = F.translate(F.lower(_col(c)), matching, replace)
+    out = F.translate(_split_hangul(F.lower(_col(c))), matching, replace)
     for src, dst in MULTI_LETTER_FOLDS:
         out = F.replace(out, F.lit(src), F.lit(dst))
     return out
@@ -91,6 +113,11 @@ def fold_python(text: str) -> str:
     return out
 
 
+def name_key(first, last) -> Column:
+    """A full name without regard to case, accents and spacing."""
+    return F.trim(F.regexp_replace(fold(full_name(first, last)), r"(?U)\s+", " "))
+
+
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 

@@ -39,6 +39,29 @@ def delete_cascade(parent: DataFrame, pk: str, children: dict[str, tuple[DataFra
     return out
 
 
+def changed_keys_of(table: DataFrame, key: str, changes: DataFrame) -> DataFrame:
+    """Which key changes (old, new) a table accepts, all applied at once: (old, new, aceptado).
+
+    A change is refused if the table holds the new key beforehand or if several changes ask for
+    it; changes of keys that the table lacks are left out."""
+    held = table.select(F.col(key).alias("new"), F.lit(True).alias("_held")).distinct()
+    wanted = changes.groupBy("new").agg((F.count(F.lit(1)) > 1).alias("_several"))
+    real = changes.join(table.select(F.col(key).alias("old")), "old", "left_semi")
+    return (real.join(held, "new", "left").join(wanted, "new")
+            .select("old", "new", (F.col("_held").isNull() & ~F.col("_several")).alias("aceptado")))
+
+
+def with_changed_keys(df: DataFrame, changes: dict[str, DataFrame]) -> DataFrame:
+    """Rows of a table, parent or child alike, with the accepted new keys (old, new) of each named column.
+
+    The keys before the change stay in `<column>_anterior`."""
+    for key, accepted in changes.items():
+        new = accepted.select(F.col("old").alias("_old"), F.col("new").alias("_new"))
+        df = (df.withColumnRenamed(key, f"{key}_anterior").join(new, F.col(f"{key}_anterior") == F.col("_old"), "left")
+              .withColumn(key, F.coalesce("_new", f"{key}_anterior")).drop("_old", "_new"))
+    return df
+
+
 def add_columns(df: DataFrame, defaults: dict[str, tuple[T.DataType, object]]) -> DataFrame:
     """Schema evolution: add each missing column with its default; present columns
     are left untouched (a no-op on an already extended table)."""

@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,11 +88,16 @@ def kth_row(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 def attach_by_rank(df: DataFrame, order: list[Column], values: DataFrame, rank_col: str, value_cols: list[str]) -> DataFrame:
     """Set columns of the rows at given 1-based positions of a total order from a
     (rank, values...) table; other rows keep their values (null-safe: a listed
-    null value is set). The values table is small by nature (a keyed list)."""
-    ranked = positions(df, order, "_rank")
-    v = values.select(F.col(rank_col).alias("_rank_v"), *[F.col(c).alias(f"_v_{c}") for c in value_cols]) \
-        .withColumn("_hit", F.lit(True))
-    j = ranked.join(v, ranked["_rank"] == v["_rank_v"], "left")
+    null value is set). The values table is small by nature (a keyed list), so only the
+    rows up to its last rank are sorted out and numbered; they are found again by
+    the columns of ``order``, which are plain and ascending."""
+    last = values.agg(F.max(rank_col)).first()[0] or 0
+    key = [f"_o{k}" for k in range(len(order))]
+    top = df.select(*[c.alias(k) for c, k in zip(order, key)]).orderBy(*key).limit(last)
+    top = top.withColumn("_rank", F.row_number().over(Window.orderBy(*key)))  # at most `last` rows reach this window
+    listed = top.join(values.select(F.col(rank_col).alias("_rank"), *[F.col(c).alias(f"_v_{c}") for c in value_cols]), "_rank").drop("_rank")
+    same = functools.reduce(Column.__and__, [c.eqNullSafe(F.col(k)) for c, k in zip(order, key)])
+    j = df.join(listed.withColumn("_hit", F.lit(True)), same, "left")
     for c in value_cols:
         j = j.withColumn(c, F.when(F.col("_hit").isNotNull(), F.col(f"_v_{c}")).otherwise(F.col(c)))
     return j.select(*df.columns)

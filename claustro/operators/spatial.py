@@ -7,6 +7,7 @@
 * ``points_in_polygons``: which points lie strictly inside which polygons. Both
   sides are keyed by grid cells of a size that follows the polygon's, equi-joined
   on the cell, bounding-box pruned, then verified exactly. No all-pairs product is formed.
+* ``points_within``: pairs of points at most a distance apart, by a grid sized in metres.
 """
 
 from __future__ import annotations
@@ -57,3 +58,35 @@ def points_in_polygons(points: DataFrame, point_col: str, polygons: DataFrame, r
         & (p["lat"] > F.col("_box.min_lat")) & (p["lat"] < F.col("_box.max_lat"))
         & geo.strictly_inside(ring_col, point_col))
     return inside.drop("_box", "_grid", "_cx", "_cy")
+
+
+#: Metres of a degree of latitude at the equator, where it is shortest, and of a degree of longitude there.
+LATITUDE_METRES, LONGITUDE_METRES = 110_574.0, 111_319.0
+
+
+def points_within(left: DataFrame, left_point: str, right: DataFrame, right_point: str, metres: float, distance: str) -> DataFrame:
+    """Pairs of rows whose points lie at most `metres` apart on the ellipsoid, with that distance.
+
+    Bands of latitude are as high as the distance, and cells within a band at least as
+    wide, also at its end nearer to the pole. So a partner is in the same cell or in one of the eight
+    around it, where the right side, meant to be the smaller one, is put as well.
+    Rows without a point on the globe have no partner."""
+    height = metres / LATITUDE_METRES
+    on_globe = lambda p: geo.is_located(p) & F.col(p)["lat"].between(-90, 90) & F.col(p)["lon"].between(-540, 540)
+    band = lambda p: F.floor((F.col(p)["lat"] + 90) / height)
+
+    def cells(b):
+        """How many cells make up a band: the band beyond it is taken into account, so that partners are neighbours there too."""
+        farthest = F.least(F.lit(90.0), F.greatest(F.abs((b - 1) * height - 90), F.abs((b + 2) * height - 90)))
+        return F.greatest(F.lit(1), F.floor(360 * LONGITUDE_METRES * F.cos(F.radians(farthest)) / metres)).cast("bigint")
+
+    def cell(p, b):
+        return F.floor(F.pmod(F.col(p)["lon"] + 180, F.lit(360.0)) / 360 * cells(b))
+
+    left = left.where(on_globe(left_point)).withColumn("_band", band(left_point))
+    left = left.withColumn("_cell", F.pmod(cell(left_point, F.col("_band")), cells(F.col("_band"))))
+    right = right.where(on_globe(right_point)).withColumn("_band", F.explode(F.sequence(band(right_point) - 1, band(right_point) + 1)))
+    around = F.array_distinct(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda k: F.pmod(cell(right_point, F.col("_band")) + k, cells(F.col("_band")))))
+    right = right.withColumn("_cell", F.explode(around))
+    pairs = left.join(right, ["_band", "_cell"]).drop("_band", "_cell")
+    return pairs.withColumn(distance, geo.geodesic_distance(left_point, right_point)).where(F.col(distance) <= metres)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from claustro.functions import geo, labels
 from claustro.functions.text import full_name
-from claustro.operators.spatial import pair_with_small_side, points_in_polygons
-from claustro.sources.tables import load
+from claustro.operators.paging import attach_by_rank
+from claustro.operators.spatial import pair_with_small_side, points_in_polygons, points_within
+from claustro.sources.tables import load, save_snapshot
 
 
 def located_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,34 @@ def walking_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
                                               labels.walk_minutes("distancia_metros").alias("minutos"))
 
 
+def classrooms_within_walk(spark: SparkSession, data_dir: str, minutes: float = 3.0) -> DataFrame:
+    """For every located student the classrooms whose centre is at most so many minutes' walk away."""
+    students = located_students(spark, data_dir).select(F.col("id").alias("alumno_id"), "geom")
+    rooms = classrooms(spark, data_dir).select(F.col("id").alias("asignatura_id"), "codigo", geo.centroid("aula").alias("centro"))
+    near = points_within(students, "geom", rooms, "centro", minutes * labels.WALK_METRES_PER_MINUTE, "distancia_metros")
+    return near.select("alumno_id", "asignatura_id", "codigo", "distancia_metros")
+
+
+#: Places on the campus map, as longitude and latitude, that the first students take when the map is loaded.
+FIRST_POSITIONS = [(-3.7200, 40.4350), (-3.7150, 40.4400), (-3.7100, 40.4425), (-3.7050, 40.4460)]
+
+
+def placed_students(alumnos: DataFrame, positions: list[tuple[float, float]]) -> DataFrame:
+    """Students with the positions given to the first of them by id, and whether each took one."""
+    places = alumnos.sparkSession.createDataFrame([(k + 1, p, True) for k, p in enumerate(positions)],
+                                                  "place int, geom struct<lon:double,lat:double>, colocado boolean")
+    return attach_by_rank(alumnos.withColumn("colocado", F.lit(False)), [F.col("id")], places, "place", ["geom", "colocado"])
+
+
+def place_first_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return placed_students(load(spark, data_dir, "alumnos"), FIRST_POSITIONS).select("id", "geom", "colocado")
+
+
+def write_placed_students(spark: SparkSession, data_dir: str, out_path: str) -> str:
+    """Write the student table with the new positions."""
+    return save_snapshot(placed_students(load(spark, data_dir, "alumnos"), FIRST_POSITIONS).drop("colocado"), out_path)
+
+
 def students_inside_classrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     st = located_students(spark, data_dir).select(F.col("id").alias("alumno_id"), "geom")
     rooms = classrooms(spark, data_dir).select(F.col("id").alias("asignatura_id"), "codigo", "aula")

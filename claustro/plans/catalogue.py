@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claustro.functions import labels
-from claustro.operators.maintenance import add_columns, delete_cascade, upsert
+from claustro.operators.maintenance import add_columns, changed_keys_of, delete_cascade, upsert, with_changed_keys
 from claustro.sources.tables import POINT, RING, load, save_snapshot
 
 SUBJECT_DEFAULTS = {
@@ -60,6 +60,71 @@ def write_parts_cascade(after: dict, out_dir: str) -> dict[str, str]:
     return {t: save_snapshot(df, f"{out_dir}/{t}") for t, df in after.items()}
 
 
+KEY_TABLES = {"piezas": ["part_id"], "proveedores": ["vendor_id"], "proveedor_piezas": ["vendor_id", "part_id"], "planos": ["part_id"]}
+
+
+def renumbered(tables: dict[str, DataFrame], part_changes: DataFrame, vendor_changes: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The four catalogue tables with changed part and vendor keys, and the refused changes (tabla, anterior, nuevo).
+
+    Changes are (old, new), all at once. Links and drawings follow the part or vendor that
+    they name, so none is lost; earlier keys are kept in columns ending in _anterior."""
+    parts = changed_keys_of(tables["piezas"], "part_id", part_changes)
+    vendors = changed_keys_of(tables["proveedores"], "vendor_id", vendor_changes)
+    accepted = {"part_id": parts.where("aceptado"), "vendor_id": vendors.where("aceptado")}
+    refused = [d.where("not aceptado").select(F.lit(t).alias("tabla"), F.col("old").alias("anterior"), F.col("new").alias("nuevo"))
+               for t, d in (("piezas", parts), ("proveedores", vendors))]
+    return {t: with_changed_keys(tables[t], {k: accepted[k] for k in keys}) for t, keys in KEY_TABLES.items()}, refused[0].union(refused[1])
+
+
+def key_report(changed: dict[str, DataFrame]) -> DataFrame:
+    """One row per row of the renumbered tables: its keys after and before."""
+    report = None
+    for name, df in changed.items():
+        columns = [F.col(c) if c in df.columns else F.lit(None).cast("bigint").alias(c)
+                   for c in ("vendor_id", "part_id", "vendor_id_anterior", "part_id_anterior")]
+        rows = df.select(F.lit(name).alias("tabla"), *columns)
+        report = rows if report is None else report.unionByName(rows)
+    return report
+
+
+def write_renumbered(tables: dict[str, DataFrame], part_changes: DataFrame, vendor_changes: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the four tables with their new keys, and the refused key changes."""
+    changed, refused = renumbered(tables, part_changes, vendor_changes)
+    paths = {t: save_snapshot(df.select(*tables[t].columns), f"{out_dir}/{t}") for t, df in changed.items()}
+    return paths | {"refused": save_snapshot(refused, f"{out_dir}/rechazados")}
+
+
+def read_drawing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Image files of a folder named `<part id>.<extension>`: (archivo, part_id, file_extension, bytes, drawing_data, modificado).
+
+    A file whose name gives no part id, or no extension of 1 to 5 characters, has a null part_id."""
+    files = spark.read.format("binaryFile").load(folder)
+    name = F.element_at(F.split("path", "/"), -1)
+    extension = F.regexp_extract(name, r"^\d{1,18}\.([^.]{1,5})$", 1)
+    part = F.when(extension != "", F.regexp_extract(name, r"^(\d+)", 1).cast("bigint"))
+    return files.select(name.alias("archivo"), part.alias("part_id"), F.when(extension != "", extension).alias("file_extension"),
+                        F.col("length").alias("bytes"), F.col("content").alias("drawing_data"), F.col("modificationTime").alias("modificado"))
+
+
+def imported_drawings(files: DataFrame, piezas: DataFrame) -> DataFrame:
+    """Well-named files with whether their part exists (cargada). Of several files of a part the newest counts, then the last by name."""
+    newest = F.max_by(F.struct("archivo", "file_extension", "bytes", "drawing_data"), F.struct("modificado", "archivo"))
+    rows = files.where("part_id is not null").groupBy("part_id").agg(newest.alias("f")).select("part_id", "f.*")
+    known = piezas.select("part_id", F.lit(True).alias("_known")).distinct()
+    return rows.join(known, "part_id", "left").select("part_id", "file_extension", "bytes", "drawing_data",
+                                                      F.col("_known").isNotNull().alias("cargada"), "archivo")
+
+
+def write_imported_drawings(spark: SparkSession, folder: str, planos: DataFrame, piezas: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the drawing table with the folder's drawings in place of earlier ones, and the files set aside with the reason."""
+    files = read_drawing_files(spark, folder)
+    found = imported_drawings(files, piezas)
+    aside = (files.where("part_id is null").select("archivo", F.lit("nombre").alias("motivo"))
+             .union(found.where("not cargada").select("archivo", F.lit("pieza"))))
+    return {"planos": write_part_drawings(planos, found.where("cargada"), f"{out_dir}/planos"),
+            "apartados": save_snapshot(aside, f"{out_dir}/apartados")}
+
+
 def reprice(asignaturas: DataFrame) -> DataFrame:
     return asignaturas.withColumn("precio", labels.price_by_credits("creditos"))
 

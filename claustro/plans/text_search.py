@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claustro.functions.text import edit_distance, edit_distance_within, fold, similarity, trigrams
+from claustro.functions.text import edit_distance, edit_distance_within, fold, name_key, similarity, trigrams
 from claustro.operators.fuzzy import edit_one_self_join, trigram_self_join
 from claustro.operators.paging import positions
 from claustro.sources.tables import load
@@ -30,6 +30,18 @@ def fold_student_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select("id", fold("nombre").alias("nombre_plano"), fold("apellido").alias("apellido_plano"))
 
 
+def possible_duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose full name another one has too, apart from case, accents and spacing, and whether a birth date is shared as well.
+
+    Names and dates are counted first, so a very common name costs one partial row per task."""
+    rows = load(spark, data_dir, "alumnos").select(F.col("id").alias("alumno_id"), name_key("nombre", "apellido").alias("clave"), "fecha_nacimiento")
+    dates = rows.groupBy("clave", "fecha_nacimiento").agg(F.count(F.lit(1)).alias("con_fecha"))
+    names = dates.groupBy("clave").agg(F.sum("con_fecha").alias("registros")).where("registros > 1")
+    dates = dates.where("con_fecha > 1 and fecha_nacimiento is not null")
+    return (rows.join(names, "clave").join(dates, ["clave", "fecha_nacimiento"], "left")
+            .select("alumno_id", "clave", "registros", F.col("con_fecha").isNotNull().alias("misma_fecha")))
+
+
 def subject_name_contains_unaccented(spark: SparkSession, data_dir: str, text: str = "PROGRAMACION") -> DataFrame:
     s = load(spark, data_dir, "asignaturas")
     return s.filter(fold("nombre").contains(fold(F.lit(text)))).select("id", "codigo", "nombre")
