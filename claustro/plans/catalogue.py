@@ -97,7 +97,7 @@ def write_renumbered(tables: dict[str, DataFrame], part_changes: DataFrame, vend
 def read_drawing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Image files of a folder named `<part id>.<extension>`: (archivo, part_id, file_extension, bytes, drawing_data, modificado).
 
-    A file whose name gives no part id, or no extension of 1 to 5 characters, has a null part_id."""
+    A file whose name gives no part id, or no extension of 1 to 5 characters, has a null part_id. Spark's reader passes over empty files."""
     files = spark.read.format("binaryFile").load(folder)
     name = F.element_at(F.split("path", "/"), -1)
     extension = F.regexp_extract(name, r"^\d{1,18}\.([^.]{1,5})$", 1)

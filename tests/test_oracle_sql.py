@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from claustro.plans import catalogue, enrolment, listings, pages, stats, student_changes, table_rules, text_search, views
+from claustro.plans import audit_reports, catalogue, enrolment, listings, pages, progress, stats, student_changes, table_rules, text_search, views
 from sql_compare import assert_same_rows
 
 CASES = [
@@ -89,6 +89,10 @@ CASES3 = [
     (table_rules.check_constraints, table_rules.CHECK_CONSTRAINTS_SQL),
     (enrolment.enrolment_request_prechecks, enrolment.ENROLMENT_REQUEST_PRECHECKS_SQL),
     (catalogue.reprice_subjects, catalogue.REPRICE_SUBJECTS_SQL),
+    (audit_reports.records_as_of, audit_reports.RECORDS_AS_OF_SQL),
+    (progress.student_transcripts, progress.STUDENT_TRANSCRIPTS_SQL),
+    (progress.cohort_activity_by_year, progress.COHORT_ACTIVITY_BY_YEAR_SQL),
+    (progress.related_subjects, progress.RELATED_SUBJECTS_SQL),
 ]
 
 
