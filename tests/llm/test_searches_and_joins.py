@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from claustro.llm import lexical_search, set_join, source_divergence
+from claustro.llm import decontamination, lexical_search, set_join, source_divergence
 
 DOCS = "doc_id long, text string, lang string, source string, n long, item long, digest string, key string"
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -136,3 +136,33 @@ def test_set_join_chooses_a_boundary_and_defines_odd_rows(spark):
     got = set_join.linked_documents(table(spark, rows)).collect()
     assert sorted(tuple(r) for r in got) == [(1, 2, 1), (2, 2, 1), (3, 1, 3)]
     assert set_join.linked_documents(table(spark, rows).limit(0)).count() == 0
+
+
+def leaks(spark, texts: dict[int, str | None], items: dict[int, str | None]) -> set[tuple]:
+    queries = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, [(d, t, None, None) for d, t in texts.items()]), queries).collect()}
+
+
+def test_leaks_are_found_wherever_an_item_was_changed(spark):
+    """Every document whose item keeps half of its five-word windows, and no other; edits at every place, at every offset in the text."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))
+    item = [word() for _ in range(16)]
+    texts, want = {}, set()
+    for at in range(17):
+        for offset in range(5):
+            for edited in (item[:at] + [word(), word()] + item[at:], item[:at] + item[at + 2:], item[:at] + [word()] + item[at + 1:]):
+                d = len(texts)
+                texts[d] = " ".join([word() for _ in range(offset)] + edited + [word() for _ in range(9)])
+                windows = {tuple(edited[k:k + 5]) for k in range(len(edited) - 4)}
+                if sum(tuple(item[k:k + 5]) in windows for k in range(12)) >= 6:
+                    want.add((d, 1))
+    assert leaks(spark, texts, {1: " ".join(item)}) == want and len(want) > 100
+
+
+def test_short_items_are_reported_word_for_word(spark):
+    items = {1: "what is the capital of France", 2: "Who wrote it?", 3: "", 4: None, 5: "12 !", 6: "..."}
+    texts = {0: "Tell me: What is the capital of France?", 1: "So what is the capital of Spain now", 2: "First line\nwho wrote it", 3: "I know who wrote it.",
+             4: "It is 12.", 5: "See: 12", 6: None, 7: ""}
+    assert leaks(spark, texts, items) == {(0, 1), (2, 2), (5, 5)}
+    assert leaks(spark, {}, items) == leaks(spark, texts, {}) == set()
