@@ -3,6 +3,8 @@
 Every word of a page scores one, every tag takes something off. What a tag costs is
 learned from pages whose markup names their main text: tags seen around that text but
 not in it cost most. One linear scan finds the contiguous stretch with the highest sum.
+Where the page itself marks an article that holds most of its words, the stretch is that
+article with all its lists, tables and captions.
 Scripts, menus, forms, adverts and comments inside it are left out by their elements.
 """
 
@@ -25,10 +27,11 @@ from claustro.llm.hashing import text_slices
 #: Pages with marked main text that the costs are learned from, at most about so many.
 LABELLED_PAGES = 500
 #: Words that a tag outweighs for each unit of log odds against its being inside main text; tags never seen.
-WORDS_PER_LOG_ODDS, UNSEEN = 40.0, -4.0
+WORDS_PER_LOG_ODDS, UNSEEN = 40.0, -1.0
 
-_PIECE = re.compile(r"""(?s)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title)\b.*?(?:</\1\s*>|\Z)"""
-                    r"""|<[/!?a-z](?:[^>"']|"[^"]*"|'[^']*')*+>|<[/!?a-z][^>]*>""", re.IGNORECASE)
+_MARKUP = re.compile(r"<(?:!--|(script|style|noscript|template|svg|title)\b|[/!?a-z])", re.IGNORECASE)
+_CLOSING = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in "script style noscript template svg title".split()}
+_STOP = re.compile("""[>"']""")
 _NAME = re.compile(r"</?\s*([a-z][a-z0-9-]*)", re.IGNORECASE)
 _ROLE = re.compile(r"""(?:\s(?:class|id|role)\s*=\s*)("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
@@ -44,6 +47,36 @@ GAPS = frozenset("br td th img option".split())
 MAIN = ("article", "main")
 
 
+def markup(html: str) -> Iterator[tuple[int, int, bool]]:
+    """Where tags, comments and elements without text such as scripts lie: (begin, end, whether it is a tag), in one pass.
+
+    A tag ends at the first '>' outside quotes. A page with quotes that never close has
+    none such at some point; from there on the first '>' counts."""
+    at, quotes, closed = 0, True, html.rfind(">")
+    while m := _MARKUP.search(html, at):
+        begin, end = m.start(), 0
+        if m[0] == "<!--":
+            end = html.find("-->", m.end()) + 3
+            at = end if end > 2 else len(html)
+        elif m[1]:
+            close = _CLOSING[m[1].lower()].search(html, m.end())
+            at = close.end() if close else len(html)
+        elif begin > closed:
+            return
+        else:
+            stop = m.end() if quotes else None
+            while stop is not None and (found := _STOP.search(html, stop)):
+                if found[0] == ">":
+                    end = found.end()
+                    break
+                stop = html.find(found[0], found.end()) + 1 or None
+            quotes = quotes and end > 0
+            at = end or html.index(">", begin) + 1
+            yield begin, at, True
+            continue
+        yield begin, at, False
+
+
 def pieces(html: str) -> list[tuple[str, str]]:
     """The page as (tag, text): '' and a text, or the name of a tag, '/' before it if it closes, and ''.
 
@@ -52,14 +85,14 @@ def pieces(html: str) -> list[tuple[str, str]]:
     stays, or most of the words of a page without either: its name tells of its layout or of a part of it.
     """
     found, at = [], 0
-    for m in _PIECE.finditer(html):
-        if m.start() > at:
-            found.append(("", html[at:m.start()], False))
-        at = m.end()
-        if m[1] or not (name := _NAME.match(m[0])):
+    for begin, end, is_tag in markup(html):
+        if begin > at:
+            found.append(("", html[at:begin], False))
+        at = end
+        if not is_tag or not (name := _NAME.match(html, begin)):
             continue
-        tag, closes = name[1].lower(), m[0][1] == "/"
-        roles = () if closes else [w for r in _ROLE.findall(m[0]) for w in re.split(r"[^a-z]+", r.lower())]
+        tag, closes = name[1].lower(), html[begin + 1] == "/"
+        roles = () if closes else [w for r in _ROLE.findall(html, begin, end) for w in re.split(r"[^a-z]+", r.lower())]
         out = not closes and tag not in ("body", "html", *MAIN) and (tag in LEFT_OUT or not LEFT_OUT_ROLES.isdisjoint(roles))
         found.append(("/" * closes + tag, "", out))
     if at < len(html):
@@ -113,10 +146,25 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
     return found
 
 
+def marked_main(parts: list[tuple[str, str]]) -> tuple[int, int] | None:
+    """The article, or else the main element, that holds at least half of the page's words."""
+    words = list(accumulate((len(text.split()) for _, text in parts), initial=0))
+    for name in MAIN:
+        opened, found = [], []
+        for k, (tag, _) in enumerate(parts):
+            if tag == name:
+                opened.append(k)
+            elif tag == "/" + name and opened:
+                found.append((words[k] - words[begin := opened.pop()], -begin, k))
+        if found and 2 * (best := max(found))[0] >= words[-1] > 0:
+            return -best[1], best[2]
+    return None
+
+
 def main_text(html: str, costs: dict[str, float]) -> str:
     """The text of the best stretch: references decoded, a line for every block, single spaces within."""
     parts = [(tag, unescape(text)) for tag, text in pieces(html)]
-    begin, end = best_stretch([costs.get(tag, UNSEEN) if tag else float(len(text.split())) for tag, text in parts])
+    begin, end = marked_main(parts) or best_stretch([costs.get(tag, UNSEEN) if tag else float(len(text.split())) for tag, text in parts])
     blocks, line = [], []
     for tag, text in parts[begin:end]:
         name = tag.lstrip("/")
