@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claustro.llm.components import checkpointed
+from claustro.llm.components import checkpointed, stored
 from claustro.llm.corpus import table
 from claustro.llm.hashing import as_long, mix, multipliers, text_slices
+from claustro.llm.key_filter import key_filter, passes
 
 #: Near repeats differ by at most one inserted, deleted or replaced character for every EDIT_CHARS of the shorter line,
 #: and by MAX_EDITS: enough for a changed number, date or short word, and not for another sentence.
@@ -187,19 +188,20 @@ def _near(max_edits: int | None):
     return run
 
 
-def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of the lines whose hashes are asked for."""
-    for batch in text_slices(batches, "text"):
-        texts = batch.column("text").to_pylist()
-        lines = Lines(texts)
-        line = lines.part(lines.start, lines.length)
-        wanted = batch.column("wanted")
-        of = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
-        asked = wanted.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ mix(of.astype(np.uint64))
-        hits = np.flatnonzero(np.isin(line ^ mix(lines.text.astype(np.uint64)), asked))
-        joined = "\n".join(t or "" for t in texts)
-        found = [joined[s:s + n] for s, n in zip(lines.start[hits].tolist(), lines.length[hits].tolist())]
-        yield pa.RecordBatch.from_arrays([as_long(line[hits]), pa.array(found, pa.string())], ["line", "text"])
+def _wanted_lines(wanted: bytes):
+    """The texts of the lines whose hashes a filter lets through, each once per slice of text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            texts = batch.column("text").to_pylist()
+            lines = Lines(texts)
+            line, first = np.unique(lines.part(lines.start, lines.length), return_index=True)
+            hits = passes(wanted, line)
+            joined = "\n".join(t or "" for t in texts)
+            found = [joined[s:s + n] for s, n in zip(lines.start[first[hits]].tolist(), lines.length[first[hits]].tolist())]
+            yield pa.RecordBatch.from_arrays([as_long(line[hits]), pa.array(found, pa.string())], ["line", "text"])
+
+    return run
 
 
 def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -224,10 +226,9 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
                                     "struct(id, line))").drop("start", "last"))
     earlier = met.where("not copy")
     near = earlier.where("head is not null")
-    wanted = (earlier.select("id", "line").union(near.select("head.id", "head.line")).groupBy("id")
-              .agg(F.collect_set("line").alias("wanted")))
-    texts = checkpointed(docs.join(wanted, "id").select("text", "wanted").mapInArrow(_wanted_lines, "line long, text string")
-                         .dropDuplicates(["line"]))
+    wanted = stored(earlier.select("line").union(near.select("head.line")).distinct())
+    texts = checkpointed(docs.select("text").mapInArrow(_wanted_lines(key_filter(wanted, "line")), "line long, text string")
+                         .join(wanted, "line", "left_semi").dropDuplicates(["line"]))
 
     def similar(pairs: DataFrame) -> DataFrame:
         other = texts.select(F.col("line").alias("against"), F.col("text").alias("other"))
