@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claustro.llm.components import stored
 from claustro.llm.corpus import table
 from claustro.llm.decontamination import find_leaks
 from claustro.llm.language_id import UNDETERMINED, predict_language, trained_on
@@ -31,11 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that earlier documents hold; those of which nothing is left go.
-
-    Near copies of whole documents go first: without their repeated lines they could no
-    longer be told from new text, and what only a copy holds would count as held."""
-    docs = stored(keep_one_of_near_duplicates(spark, docs, data_dir))
+    """Documents without the lines that earlier documents hold; those of which nothing is left go."""
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
     kept = drop_repeated_lines(rows, keep=("row",)).where(F.col("kept").rlike(r"\S"))
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
@@ -70,9 +65,13 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of data_dir after all stages."""
-    docs = table(spark, data_dir, "documents")
+    docs, before = table(spark, data_dir, "documents"), None
     for _, stage in STAGES:
         path = scratch_path(spark, "corpus")
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:  # this run wrote it and nothing reads it any more
+            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        before = path
     return docs
