@@ -9,7 +9,9 @@ that share a segment are compared by a banded, bit-parallel edit distance.
 
 A line needs only one earlier near repeat to go. Each is compared with the earliest
 line that shares a segment first, and with the others only if that one is too
-different, so a large family of near-equal lines costs a comparison per line.
+different, so a large family of near-equal lines costs a comparison per line. Bits of
+the character pairs in a line, of which an edit changes four at most, rule out most lines
+that only share a segment.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from claustro.llm.components import checkpointed, stored
 from claustro.llm.corpus import table
-from claustro.llm.hashing import as_long, mix, multipliers, text_slices
+from claustro.llm.hashing import as_long, mix, text_slices
 from claustro.llm.key_filter import key_filter, passes
 
 #: Near repeats differ by at most one inserted, deleted or replaced character for every EDIT_CHARS of the shorter line,
@@ -45,6 +47,7 @@ class Lines:
         joined = "\n".join(t or "" for t in texts)
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         ends = np.append(np.flatnonzero(codes == 10), len(codes))
+        self.codes = codes
         self.start = np.append(0, ends[:-1] + 1)
         self.length = ends - self.start
         self.text = np.searchsorted(np.cumsum([len(t or "") + 1 for t in texts]), self.start, "right")
@@ -58,6 +61,16 @@ class Lines:
         return mix((self._sums[at + length] - self._sums[at]) * self._back[at] + length.astype(np.uint64))
 
 
+    def pair_bits(self, chosen: np.ndarray) -> np.ndarray:
+        """For lines of two characters or more: whether an odd number of their character pairs falls on each of 64 bits."""
+        if not len(chosen):
+            return np.zeros(0, np.uint64)
+        pairs = mix(self.codes[:-1].astype(np.uint64) << np.uint64(32) | self.codes[1:].astype(np.uint64)) >> np.uint64(58)
+        bits = np.append(np.uint64(1) << pairs, np.uint64(0))
+        bounds = np.column_stack([self.start[chosen], self.start[chosen] + self.length[chosen] - 1]).ravel()
+        return np.bitwise_xor.reduceat(bits, bounds)[::2]
+
+
 def allowed_edits(length: np.ndarray, max_edits: int | None) -> np.ndarray:
     """Edits that lines of these lengths may differ by from longer ones: max_edits, or by length if that is None."""
     return np.minimum(length // EDIT_CHARS, MAX_EDITS) if max_edits is None else np.full(len(length), max_edits)
@@ -125,14 +138,12 @@ def _keys(max_edits: int | None, min_chars: int):
             long = np.flatnonzero((lines.length >= min_chars) & (lines.length > allowed_edits(lines.length, max_edits)))
             _, first = np.unique(line[long] ^ mix(lines.text[long].astype(np.uint64)), return_index=True)
             chosen = long[first]
-            check = mix(line[chosen] * multipliers(1, 9)[0] + lines.length[chosen].astype(np.uint64)
-                        + lines.part(lines.start[chosen], lines.length[chosen] // 3))
+            bits = lines.pair_bits(chosen)
             for role, at, key in segment_keys(lines, chosen, max_edits):
-                # Copies are told by the first segment's rows; in the others a second hash would only take space.
                 yield pa.RecordBatch.from_arrays(
                     [as_long(key), pa.array(np.full(len(at), role, np.int8)), as_long(line[chosen[at]]),
-                     as_long(check[at] if role == 0 else np.zeros(len(at), np.uint64)),
-                     batch.column("id").take(pa.array(lines.text[chosen[at]]))], ["key", "role", "line", "check", "id"])
+                     as_long(bits[at]),
+                     batch.column("id").take(pa.array(lines.text[chosen[at]]))], ["key", "role", "line", "bits", "id"])
 
     return run
 
@@ -211,10 +222,10 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
     """
     docs = docs.where(F.col("id").isNotNull())
     kind = docs.schema["id"].dataType.simpleString()
-    keys = docs.mapInArrow(_keys(max_edits, min_chars), f"key long, role byte, line long, check long, id {kind}")
-    same = Window.partitionBy("key", "role", "line", "check").orderBy("id")
+    keys = docs.mapInArrow(_keys(max_edits, min_chars), f"key long, role byte, line long, bits long, id {kind}")
+    same = Window.partitionBy("key", "role", "line", "bits").orderBy("id")
     before = Window.partitionBy("key").orderBy("id", "line", "role").rowsBetween(Window.unboundedPreceding, -1)
-    me = F.struct("id", "line")
+    me = F.struct("id", "line", "bits")
     ranked = keys.repartition("key").withColumn("copy", F.rank().over(same) > 1)
     first = F.when(~F.col("copy"), me)
     indexed = F.when(F.col("role") >= 0, first)
@@ -223,21 +234,23 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
               .withColumn("head", F.when(F.col("role") >= 0, F.col("start")).otherwise(F.first(indexed, True).over(before)))
               .withColumn("last", F.max(indexed).over(Window.partitionBy("key"))))
     met = checkpointed(ranked.where("copy and role = 0 or not copy and (head.line != line or head is null and start is not null and last > "
-                                    "struct(id, line))").drop("start", "last"))
+                                    "struct(id, line, bits))").drop("start", "last"))
     earlier = met.where("not copy")
     near = earlier.where("head is not null")
     wanted = stored(earlier.select("line").union(near.select("head.line")).distinct())
     texts = checkpointed(docs.select("text").mapInArrow(_wanted_lines(key_filter(wanted, "line")), "line long, text string")
                          .join(wanted, "line", "left_semi").dropDuplicates(["line"]))
 
+    alike = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= 4 * (MAX_EDITS if max_edits is None else max_edits)
+
     def similar(pairs: DataFrame) -> DataFrame:
         other = texts.select(F.col("line").alias("against"), F.col("text").alias("other"))
         return pairs.distinct().join(texts, "line").join(other, "against").select("line", "text", "other").mapInArrow(
             _near(max_edits), "line long").distinct()
 
-    found = checkpointed(similar(near.select("line", F.col("head.line").alias("against"))))
+    found = checkpointed(similar(near.where(alike("bits", "head.bits")).select("line", F.col("head.line").alias("against"))))
     open_ = near.join(found, "line", "left_anti").alias("x")
-    rest = similar(open_.join(earlier.alias("y"), F.col("x.key") == F.col("y.key"))
+    rest = similar(open_.join(earlier.alias("y"), (F.col("x.key") == F.col("y.key")) & alike("x.bits", "y.bits"))
                    .where("(x.role >= 0 or y.role >= 0) and y.line != x.head.line and y.line != x.line "
                           "and struct(y.id, y.line) < struct(x.id, x.line)")
                    .select("x.line", F.col("y.line").alias("against")))
