@@ -218,6 +218,10 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         links = stored(pairs.join(compared.select(F.col("id").alias("u"), "text"), "u")
                        .join(compared.select(F.col("id").alias("v"), F.col("text").alias("other")), "v")
                        .select("v", "cu", "cv", "text", "other").mapInArrow(_linked_pairs(percent), f"u {kind}, v {kind}").distinct())
+        if groups is None and picks and len(picks) == 1:
+            # Where a list has two members, they have been compared.
+            more = members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 2").select("key")
+            members = stored(members.join(more, "key"))
         if links.isEmpty():
             continue
         joined = components(links)
