@@ -20,6 +20,8 @@ from claustro.session import scratch_path
 
 #: A document whose likeliest language is less probable than this is in none of them.
 LEAST_LANGUAGE_SCORE = 0.3
+#: A document of which less than this is new goes: two texts of one length that are 0.8 similar each have a ninth of their own.
+LEAST_NEW = 1 / 9
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,9 +32,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that earlier documents hold; those of which nothing is left go."""
+    """Documents without the lines that earlier documents hold; those of which hardly anything is left go.
+
+    What stays of a near copy would be its few changed lines, which are no text."""
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    kept = drop_repeated_lines(rows, keep=("row",)).where(F.col("kept").rlike(r"\S"))
+    kept = drop_repeated_lines(rows, keep=("row",)).where(
+        F.col("kept").rlike(r"\S") & (F.length("kept") >= LEAST_NEW * F.length("row.text")))
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
     return kept.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
