@@ -47,7 +47,7 @@ def keyset_page(df: DataFrame, after: Column, order: list[Column], n: int, posit
     return top
 
 
-def positions(df: DataFrame, order: list[Column], name: str, within: list[str] | None = None) -> DataFrame:
+def positions(df: DataFrame, order: list[Column], name: str, within: list[str] | None = None, kind: str = "int") -> DataFrame:
     """Add a 1-based position of each row in ``order`` (within ``within`` groups).
 
     The rows are range-partitioned and sorted by (within, order); each partition
@@ -77,7 +77,7 @@ def positions(df: DataFrame, order: list[Column], name: str, within: list[str] |
         pos = F.col("_rel")
     else:
         pos = F.col("_pos")
-    return out.withColumn(name, pos.cast("int")).drop("_mid", "_part", "_local", "_off", "_pos", "_rel", "_first")
+    return out.withColumn(name, pos.cast(kind)).drop("_mid", "_part", "_local", "_off", "_pos", "_rel", "_first")
 
 
 def kth_row(df: DataFrame, order: list[Column], k: int) -> DataFrame:

@@ -17,24 +17,41 @@ def _rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
 
 
-def enrol_serial(data_dir: str) -> dict[int, tuple]:
-    """seq -> (aceptada, motivo, saldo_despues)."""
+def enrol_serial(data_dir: str, cancelled: dict[int, list[int]] | None = None, refunds: dict | None = None) -> dict[int, tuple]:
+    """seq -> (aceptada, motivo, saldo_despues).
+
+    ``cancelled`` lists the enrolment ids that are cancelled just before a request;
+    ``refunds`` is filled with the student's balance after each of them."""
     alumnos = {r["id"]: r for r in _rows(data_dir, "alumnos")}
     asign = {r["id"]: r for r in _rows(data_dir, "asignaturas")}
     mats = _rows(data_dir, "matriculas")
     counts: dict[int, int] = {}
-    pairs = set()
+    pairs: dict[tuple, int] = {}
     for m in mats:
         if m["asignatura_id"] is not None:
             counts[m["asignatura_id"]] = counts.get(m["asignatura_id"], 0) + 1
         if m["alumno_id"] is not None and m["asignatura_id"] is not None:
-            pairs.add((m["alumno_id"], m["asignatura_id"]))
+            pair = m["alumno_id"], m["asignatura_id"]
+            pairs[pair] = pairs.get(pair, 0) + 1
+    enrolled = {m["id"]: m for m in mats}
     balance = {k: v["saldo"] for k, v in alumnos.items()}
     seen = {}
     for r in _rows(data_dir, "solicitudes"):
         seen.setdefault(r["seq"], r)
     out = {}
     for seq in sorted(seen):
+        for number in (cancelled or {}).get(seq, []):
+            subject = asign.get(enrolled[number]["asignatura_id"]) if number in enrolled else None
+            if subject is None or subject["precio"] is None:
+                continue
+            gone = enrolled.pop(number)
+            a = gone["alumno_id"]
+            counts[subject["id"]] -= 1
+            if a is not None:
+                pairs[a, subject["id"]] -= 1
+            if balance.get(a) is not None:
+                balance[a] += subject["precio"]
+            refunds[number] = balance.get(a)
         r = seen[seq]
         a, s = r["alumno_id"], r["asignatura_id"]
         if a is None or a not in alumnos:
@@ -45,7 +62,7 @@ def enrol_serial(data_dir: str) -> dict[int, tuple]:
             out[seq] = (False, "asignatura", bal)
             continue
         subj = asign[s]
-        if (a, s) in pairs:
+        if pairs.get((a, s)):
             motivo = "duplicada"
         elif subj["limite_alumnos"] is None:
             motivo = "error"
@@ -60,7 +77,7 @@ def enrol_serial(data_dir: str) -> dict[int, tuple]:
         if motivo is None:
             balance[a] = bal - subj["precio"]
             counts[s] = counts.get(s, 0) + 1
-            pairs.add((a, s))
+            pairs[a, s] = 1
             out[seq] = (True, None, balance[a])
         else:
             out[seq] = (False, motivo, bal)

@@ -8,7 +8,7 @@ import math
 import os
 
 TABLES = ["profesores", "asignaturas", "alumnos", "matriculas", "solicitudes", "cambios_alumnos",
-          "auditoria", "proveedores", "piezas", "proveedor_piezas", "planos"]
+          "auditoria", "proveedores", "piezas", "proveedor_piezas", "planos", "supplier", "part", "lineitem"]
 
 
 def _norm(v, places=6):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from claustro.plans import audit_reports, catalogue, enrolment, listings, pages, progress, stats, student_changes, table_rules, text_search, views
+from claustro.plans import audit_reports, catalogue, enrolment, listings, pages, progress, stats, student_changes, supplier_import, table_rules, text_search, views
 from sql_compare import assert_same_rows
 
 CASES = [
@@ -93,6 +93,7 @@ CASES3 = [
     (progress.student_transcripts, progress.STUDENT_TRANSCRIPTS_SQL),
     (progress.cohort_activity_by_year, progress.COHORT_ACTIVITY_BY_YEAR_SQL),
     (progress.related_subjects, progress.RELATED_SUBJECTS_SQL),
+    (supplier_import.import_supplier_catalogue, supplier_import.IMPORT_SUPPLIER_CATALOGUE_SQL),
 ]
 
 
