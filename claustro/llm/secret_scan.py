@@ -46,29 +46,29 @@ RULES = (
     Rule("url_login", 1, r"[a-z][a-z0-9+.-]{1,15}://[^\s/:@]{1,64}:[^\s/:@]{1,64}@[^\s/@]+"),
 )
 
-FINDING = "array<struct<kind:string,start:int,end:int>>"
+FINDING = "array<struct<rule:string,start:int,end:int>>"
 
 
 def find(text: str, rules: list[Rule], patterns: list[re.Pattern]) -> list[tuple[str, int, int]]:
-    """The rules' findings in one text, as kind, start and end in code points."""
+    """The rules' findings in one text, as rule version, start and end in code points."""
     found = []
     for rule, pattern in zip(rules, patterns):
         for m in pattern.finditer(text):
             start, end = m.span(rule.group)
             if end - start >= rule.least:
-                found.append((rule.kind, *m.span()))
+                found.append((rule.label, *m.span()))
     return found
 
 
 def _scan(rules: tuple[Rule, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {r.label: (r, re.compile(r.pattern, re.ASCII | re.IGNORECASE if r.any_case else re.ASCII)) for r in rules}
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        kind = pa.list_(pa.struct([("rule", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in text_slices(batches, "text"):
             found = []
             for text, due in zip(batch.column("text").to_pylist(), batch.column("scanned").to_pylist()):
                 own = [known[x] for x in due]
-                found.append([dict(zip(("kind", "start", "end"), f)) for f in find(text, [r for r, _ in own], [p for _, p in own])])
+                found.append([dict(zip(("rule", "start", "end"), f)) for f in find(text, [r for r, _ in own], [p for _, p in own])])
             yield pa.RecordBatch.from_arrays([batch.column("blob"), batch.column("scanned"), pa.array(found, kind)],
                                              ["blob", "scanned", "findings"])
 
@@ -101,16 +101,16 @@ def findings_by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule,
                          text_col: str = "text") -> DataFrame:
     """Each document's findings (id, findings), in order of start and then of rule; an empty list where there are none.
 
-    The ledger must hold the documents' contents. Of a rule's versions, the newest that
-    `rules` names counts. Null text counts as empty.
+    The ledger must hold the documents' contents. Only findings of the rule versions in
+    `rules` count: those of a version since replaced stay in the ledger, but are not
+    reported. Null text counts as empty. Documents that repeat are each reported.
     """
-    order = F.create_map(*[F.lit(x) for k, r in enumerate(rules) for x in (r.kind, k)])
-    current = F.array(*[F.lit(r.label) for r in rules])
-    found = (ledger.where(F.size("findings") > 0).where(F.arrays_overlap("scanned", current))
-             .select("blob", F.explode("findings").alias("f"))
+    facts = F.create_map(*[x for k, r in enumerate(rules) for x in (F.lit(r.label), F.struct(F.lit(k).alias("rank"), F.lit(r.kind).alias("kind")))])
+    found = (ledger.where(F.size("findings") > 0).select("blob", F.explode("findings").alias("f"))
+             .select("blob", "f", facts[F.col("f.rule")].alias("rule")).where("rule is not null")
              .groupBy("blob").agg(F.sort_array(F.collect_set(F.struct(
-                 F.col("f.start").alias("start"), order[F.col("f.kind")].alias("rank"), F.col("f.end").alias("end"),
-                 F.col("f.kind").alias("kind")))).alias("findings")))
+                 F.col("f.start").alias("start"), F.col("rule.rank").alias("rank"), F.col("f.end").alias("end"),
+                 F.col("rule.kind").alias("kind")))).alias("findings")))
     return (docs.select(id_col, blob_of(F.col(text_col)).alias("blob")).join(found, "blob", "left")
             .select(id_col, F.coalesce("findings", F.array().cast(found.schema["findings"].dataType)).alias("findings")))
 
