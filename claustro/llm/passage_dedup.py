@@ -6,8 +6,10 @@ of any greater length is found whole, also when its parts come from several docu
 
 Windows are looked up in two levels, to move little data. Each window names its
 smallest short word sequence as its anchor, so equal windows have equal anchors and
-about one word in eight starts one. Windows are compared only in documents, and only
-at places, whose anchor occurs more than once in the corpus.
+about one word in eight starts one. Only windows whose anchor occurs more than once in
+the corpus are compared. A bitmap tells them apart where the texts are read, so texts
+move once, to meet their repeats. Its size is bounded: in a very large corpus it lets
+more windows through, which then find no partner.
 """
 
 from __future__ import annotations
@@ -16,11 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claustro.llm.components import stored
 from claustro.llm.corpus import table
 from claustro.llm.hashing import as_long, mix, owners, sequence_hashes, text_slices, word_hashes
+from claustro.llm.key_filter import key_filter, passes
 
 #: Words in an anchor.
 ANCHOR_WORDS = 6
@@ -45,7 +50,7 @@ def _anchored_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndar
 
 
 def _anchors(window: int):
-    """Each text's distinct anchors, and whether one stands at several places of the text."""
+    """The distinct anchors of some texts, and how often each stands there, up to twice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -53,38 +58,35 @@ def _anchors(window: int):
             if not len(at):
                 continue
             size = min(ANCHOR_WORDS, window)
-            grams = sequence_hashes(words, size)
-            every = owners(bounds)
-            inside = every[:len(grams)] == every[size - 1:]
-            places = np.sort((grams ^ mix(every[:len(grams)].astype(np.uint64)))[inside])
-            twice = places[1:][places[1:] == places[:-1]]
-            new = np.ones(len(at), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
-            owner, anchor = owner[new], anchor[new]
-            key, first = np.unique(anchor ^ mix(owner.astype(np.uint64)), return_index=True)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(owner[first])), as_long(anchor[first]), pa.array(np.isin(key, twice))],
-                ["id", "anchor", "again"])
+            grams, every = sequence_hashes(words, size), owners(bounds)
+            places = np.sort(grams[every[:len(grams)] == every[size - 1:]])
+            anchor = np.unique(anchor)
+            twice = np.isin(anchor, places[1:][places[1:] == places[:-1]])
+            yield pa.RecordBatch.from_arrays([as_long(anchor), pa.array(1 + twice.astype(np.int32))], ["anchor", "places"])
 
     return run
 
 
-def _windows(window: int):
-    """The windows at shared anchors: a hash of their words in two parts, the first word's index, and whether the text has it before."""
+def _windows(window: int, shared: bytes):
+    """The windows at shared anchors: a hash of their words in two parts, the first word's index, and whether they occur
+    earlier within the same slice of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             words, bounds, at, owner, anchor = _anchored_windows(batch.column("text"), window)
-            shared = batch.column("anchors")
-            of = np.repeat(np.arange(len(shared)), shared.value_lengths().to_numpy(zero_copy_only=False))
-            wanted = shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ mix(of.astype(np.uint64))
-            hit = np.isin(anchor ^ mix(owner.astype(np.uint64)), wanted)
+            hit = passes(shared, anchor)
             at, owner = at[hit], owner[hit]
+            if not len(at):
+                continue
             a, b = sequence_hashes(words, window, 3, at), sequence_hashes(words, window, 4, at) >> np.uint64(32)
-            first = np.unique(a ^ mix(owner.astype(np.uint64)), return_index=True)[1]
-            again = np.ones(len(at), bool)
-            again[first] = False
-            # Repeats within a text are known here; keys of their own spread them over the tasks.
+            place = pc.rank(batch.column("id"), tiebreaker="dense").to_numpy()[owner]
+            order = np.lexsort((at, owner, place, b, a))
+            same = np.zeros(len(at), bool)
+            same[1:] = (a[order][1:] == a[order][:-1]) & (b[order][1:] == b[order][:-1])
+            first = np.maximum.accumulate(np.where(same, 0, np.arange(len(at))))
+            again = np.zeros(len(at), bool)
+            again[order] = same & ((place[order] > place[order][first]) | (owner[order] == np.roll(owner[order], 1)))
+            # What is known to be a repeat needs no partner; keys of their own spread such windows over the tasks.
             a[again] = mix(at[again].astype(np.uint64) ^ a[again])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(owner)), as_long(a), pa.array(b.astype(np.uint32).view(np.int32)),
@@ -93,36 +95,23 @@ def _windows(window: int):
     return run
 
 
-def repeated_windows(docs: DataFrame, window: int = 20, copies: DataFrame | None = None) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     """The windows of `docs` (id, text) whose words occur earlier: (id, starts), starts being word indexes.
 
     Earlier means in a document with a smaller id, or before in the same document.
     Rows that share an id count as one document; rows with a null id have no place in
-    the order and are left out, as are the ids in `copies`. Texts shorter than a window
-    and null texts have none.
+    the order and are left out. Texts shorter than a window and null texts have none.
     """
     docs = docs.where(F.col("id").isNotNull()).select("id", "text")
     kind = docs.schema["id"].dataType.simpleString()
-    by_anchor = Window.partitionBy("anchor").orderBy("id")
-    anchors = (docs.mapInArrow(_anchors(window), f"id {kind}, anchor long, again boolean")
-               .select("id", "anchor", (F.col("again") | F.lag("id").over(by_anchor).isNotNull()
-                                        | F.lead("id").over(by_anchor).isNotNull()).alias("shared"))
-               .where("shared").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
-    if copies is not None:
-        anchors = anchors.join(copies, "id", "left_anti")
-    windows = docs.join(anchors, "id").mapInArrow(_windows(window), f"id {kind}, a long, b int, start int, again boolean")
+    shared = stored(docs.mapInArrow(_anchors(window), "anchor long, places int").groupBy("anchor")
+                    .agg(F.sum("places").alias("places")).where("places > 1").select("anchor"))
+    windows = docs.mapInArrow(_windows(window, key_filter(shared, "anchor")), f"id {kind}, a long, b int, start int, again boolean")
     order = F.rank().over(Window.partitionBy("a", "b").orderBy("id"))
     return (windows.select("id", "start", "again", order.alias("place")).where("again or place > 1")
             .groupBy("id").agg(F.collect_set("start").alias("starts")))
 
 
-def later_copies(docs: DataFrame) -> DataFrame:
-    """Ids of `docs` (id, text) whose whole text a document with a smaller id has."""
-    hashed = docs.where("id is not null and text is not null").select("id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    first = hashed.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return hashed.join(first, ["a", "b"]).where("id > first").select("id").distinct()
-
-
 def covered_words(n_words: int, starts: np.ndarray, window: int) -> np.ndarray:
     """Which of a text's words lie in one of the windows."""
     edges = np.zeros(n_words + 1, np.int64)
@@ -135,12 +124,10 @@ def _kept(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             rows = []
-            for text, starts, copy in zip(batch.column("text").to_pylist(), batch.column("starts"), batch.column("copy").to_pylist()):
+            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts")):
                 words = (text or "").encode().split()
                 n = len(words)
-                if copy and n >= window:
-                    words = []
-                elif starts.is_valid:
+                if starts.is_valid:
                     gone = covered_words(n, starts.values.to_numpy(zero_copy_only=False), window)
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 rows.append((n, n - len(words), b" ".join(words)))
@@ -160,11 +147,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    # Every window of a later copy starts earlier, in the first copy, which also stands for it towards others.
-    copies = later_copies(docs)
-    found = (repeated_windows(docs, window, copies).withColumn("copy", F.lit(False))
-             .unionByName(copies.select("id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy"))))
-    return (docs.join(found, "id", "left").select("id", "text", "starts", "copy")
+    return (docs.join(repeated_windows(docs, window), "id", "left").select("id", "text", "starts")
             .mapInArrow(_kept(window), f"id {kind}, n_words long, n_removed long, kept string")
             .withColumnRenamed("id", id_col))
 
