@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +32,13 @@ def passes(bits: bytes, keys: np.ndarray) -> np.ndarray:
     place = keys % np.uint64(8 * len(bits))
     held = np.frombuffer(bits, np.uint8)[(place >> np.uint64(3)).astype(np.int64)]
     return (held >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def passing_rows(bits: bytes, column: str):
+    """For mapInArrow: the rows whose key the filter lets through."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(bits, batch.column(column).to_numpy().view(np.uint64))))
+
+    return run

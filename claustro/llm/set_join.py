@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from claustro.llm.components import components, stored
 from claustro.llm.corpus import one_row_per_id, table
 from claustro.llm.hashing import LOWER_WORDS, as_long, mix, multipliers, sequence_hashes, text_slices, word_hashes
+from claustro.llm.key_filter import key_filter, passing_rows
 
 SHINGLE_WORDS = 5
 #: Shared shingles per hundred distinct ones that link two documents.
@@ -39,8 +40,6 @@ PERCENT = 80
 LARGEST_SMALL = 14
 #: Entries of the frequency table (two megabytes).
 FREQUENCIES = 1 << 18
-#: 64-bit words of the bits by which most pairs that can't be linked are told before their texts are read.
-BIT_WORDS = 8
 #: Members of a list that each of the others is compared with before the rest.
 PICKS = 3
 
@@ -58,10 +57,21 @@ def least_shared(a: int, b: int, percent: int) -> int:
     return -(-percent * (a + b) // (100 + percent))
 
 
-def odd_bits(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls on each bit: sets differ in at least as many shingles as in bits."""
-    counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * BIT_WORDS), minlength=64 * BIT_WORDS)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+def odd_bits(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each of at least as many bits: sets differ in no fewer shingles than bits."""
+    size = max(64, 1 << max(0, len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % size, minlength=size)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """In how many bits two sets differ, the longer row folded to the length of the shorter."""
+    a, b = sorted((a, b), key=len)
+    long, size = int.from_bytes(b, "little"), 8 * len(b)
+    while size > 8 * len(a):
+        size //= 2
+        long = (long >> size) ^ (long & ((1 << size) - 1))
+    return (long ^ int.from_bytes(a, "little")).bit_count()
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +81,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = mix(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64))
         small = pa.array([s.view(np.int64) if 0 < len(s) <= LARGEST_SMALL else None for s in sets], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([batch.column("id"), as_long(digest), pa.array([len(s) for s in sets], pa.int64()), small,
-                                          pa.array([odd_bits(s) for s in sets], pa.list_(pa.int64()))], ["id", "digest", "n", "small", "bits"])
+                                          pa.array([odd_bits(s) for s in sets], pa.binary())], ["id", "digest", "n", "small", "bits"])
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +112,12 @@ def _list_keys(ranks: np.ndarray, above: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            keys, sizes, digests, places = [], [], [], []
+            keys, sizes, digests, places, seen = [], [], [], [], set()
             for s in shingle_sets(batch.column("text")):
-                n = len(s)
-                if 100 * n < percent * (above + 1):
+                n, digest = len(s), mix(mix(s).sum(dtype=np.uint64, keepdims=True))[0]
+                if 100 * n < percent * (above + 1) or (digest, n) in seen:
                     continue
+                seen.add((digest, n))
                 first = n + percent * -n // 100 + 1
                 rank = ranks[(s % np.uint64(FREQUENCIES)).astype(np.int64)]
                 if first < n:
@@ -116,7 +127,7 @@ def _list_keys(ranks: np.ndarray, above: int, percent: int):
                     near = np.arange(n)
                 keys.append(s[near[np.lexsort((s[near], rank[near]))[:first]]])
                 sizes.append(np.full(len(keys[-1]), n))
-                digests.append(np.full(len(keys[-1]), mix(mix(s).sum(dtype=np.uint64, keepdims=True))[0]))
+                digests.append(np.full(len(keys[-1]), digest))
                 places.append(np.arange(len(keys[-1])))
             if keys:
                 yield pa.RecordBatch.from_arrays([as_long(np.concatenate(keys)), as_long(np.concatenate(digests)), pa.array(np.concatenate(sizes)),
@@ -161,6 +172,19 @@ def cheapest_boundary(sets: DataFrame, percent: int) -> int:
     return min(subsets, key=lambda x: sum(subsets[n] if n <= x else scans[n] for n in subsets))
 
 
+def _likely_pairs(percent: int):
+    """The pairs whose bits differ in no more places than the shingles of linked sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("n").to_numpy() + batch.column("on").to_numpy()
+            bits = zip(batch.column("bits").to_pylist(), batch.column("obits").to_pylist())
+            different = np.array([differing_bits(a, b) for a, b in bits], np.int64)
+            yield batch.select(["u", "v", "cu", "cv"]).filter(pa.array(different * (100 + percent) <= (100 - percent) * sizes))
+
+    return run
+
+
 def _linked_pairs(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -184,44 +208,52 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     docs = one_row_per_id(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     kind = docs.schema["id"].dataType.simpleString()
-    sets = stored(docs.mapInArrow(_sets, f"id {kind}, digest long, n long, small array<long>, bits array<long>"))
+    sets = stored(docs.mapInArrow(_sets, f"id {kind}, digest long, n long, small array<long>, bits binary"))
     nodes = stored(sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("node"), F.first("small").alias("small"), F.first("bits").alias("bits")))
     boundary = cheapest_boundary(nodes, percent)
     keyed = docs.select("text").mapInArrow(_list_keys(frequency_ranks(docs), boundary, percent), "key long, digest long, n long, place long")
     keyed = keyed.union(nodes.where(F.col("n") <= boundary).select("digest", "n", "small").mapInArrow(_subset_keys(boundary, percent), keyed.schema))
-    bits = [f"bits{i}" for i in range(BIT_WORDS)]
     by_key = Window.partitionBy("key").orderBy("digest", "n")
-    met = lambda other: (other("digest").over(by_key) != F.col("digest")) | (other("n").over(by_key) != F.col("n"))
-    members = stored(keyed.withColumn("met", F.coalesce(met(F.lag), F.lit(False)) | F.coalesce(met(F.lead), F.lit(False))).where("met")
-                     .select("key", "digest", "n", "place").distinct().join(nodes, ["digest", "n"])
-                     .select("key", "node", "n", "place", *[F.col("bits")[i].alias(b) for i, b in enumerate(bits)]))
-    texts = stored(docs.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi"))
-
-    groups = None
-    for picks in ([F.lit(0)], [F.xxhash64(F.lit(k), "key", "node") for k in range(PICKS)], None):
+    copy = (F.lag("digest").over(by_key) == F.col("digest")) & (F.lag("n").over(by_key) == F.col("n"))
+    listed = keyed.withColumn("copy", F.coalesce(copy, F.lit(False))).where("not copy").drop("copy")
+    has = lambda k: F.lag("n", k).over(by_key).isNotNull()
+    first = [F.first(c).over(by_key).alias(f"o{c}") for c in ("digest", "n", "place")]
+    # Every member meets the first of its list here. Only lists of three and more are needed again.
+    lists = stored(listed.select("*", *first, (has(1) & has(-1) | has(2) | has(-2)).alias("many"), has(1).alias("later")).where("many or later")
+                   .withColumn("key", F.when(F.col("many"), F.col("key"))))
+    members = stored(lists.where("many").join(nodes.select("digest", "n", "node"), ["digest", "n"]).select("key", "node", "n", "place"))
+    left = F.least(F.col("n") - F.col("place"), F.col("on") - F.col("oplace"))
+    fits = left * (100 + percent) >= percent * (F.col("n") + F.col("on"))
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        """The linked ones of some pairs (u, v) of nodes, as their classes (cu, cv)."""
+        likely = stored(pairs.mapInArrow(_likely_pairs(percent), f"u {kind}, v {kind}, cu {kind}, cv {kind}"))
+        wanted = key_filter(likely.select(F.xxhash64("u").alias("hash")).union(likely.select(F.xxhash64("v"))), "hash")
+        texts = docs.withColumn("hash", F.xxhash64("id")).mapInArrow(passing_rows(wanted, "hash"), f"id {kind}, text string, hash long")
+        return stored(likely.join(texts.select(F.col("id").alias("u"), "text"), "u")
+                      .join(texts.select(F.col("id").alias("v"), F.col("text").alias("other")), "v")
+                      .select("v", "cu", "cv", "text", "other").mapInArrow(_linked_pairs(percent), f"u {kind}, v {kind}").distinct())
+
+    facts = nodes.select("digest", "n", "node", "bits")
+    other = facts.toDF("odigest", "on", "v", "obits")
+    met = lists.where(F.col("later") & fits).select("digest", "n", "odigest", "on").distinct()
+    links = links_of(met.join(facts.withColumnRenamed("node", "u"), ["digest", "n"]).join(other, ["odigest", "on"])
+                     .withColumn("cu", F.col("u")).withColumn("cv", F.col("v")))
+    groups = None if links.isEmpty() else stored(components(links))
+    for picks in ([F.xxhash64(F.lit(k), "key", "node") for k in range(PICKS)], None):
         apart = members.withColumn("class", F.col("node")) if groups is None else members.join(groups, "node", "left").select(
-            "key", "node", "n", "place", *bits, F.coalesce("component", "node").alias("class"))
-        member = F.struct("node", "n", "place", *bits, "class")
+            "key", "node", "n", "place", F.coalesce("component", "node").alias("class"))
+        member = F.struct("node", "n", "place", "class")
         if picks:
-            other = apart.groupBy("key").agg(F.array_distinct(F.array(*[F.min_by(member, p) for p in picks])).alias("o")).select("key", F.explode("o").alias("o"))
+            partner = apart.groupBy("key").agg(F.array_distinct(F.array(*[F.min_by(member, p) for p in picks])).alias("o")).select("key", F.explode("o").alias("o"))
         else:
-            other = apart.select("key", member.alias("o"))
-        once = F.lit(True) if picks else F.col("node") > F.col("o.node")
-        left = F.least(F.col("n") - F.col("place"), F.col("o.n") - F.col("o.place"))
-        both = F.col("n") + F.col("o.n")
-        different = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"o.{b}"))) for b in bits)
-        fits = (left * (100 + percent) >= percent * both) & (different * (100 + percent) <= (100 - percent) * both)
-        pairs = stored(apart.join(other, "key").where(once & fits & (F.col("class") != F.col("o.class")))
-                       .select(F.greatest("node", "o.node").alias("u"), F.least("node", "o.node").alias("v"),
-                               F.greatest("class", "o.class").alias("cu"), F.least("class", "o.class").alias("cv")).distinct())
-        compared = texts.join(pairs.select(F.col("u").alias("id")).union(pairs.select("v")), "id", "left_semi")
-        links = stored(pairs.join(compared.select(F.col("id").alias("u"), "text"), "u")
-                       .join(compared.select(F.col("id").alias("v"), F.col("text").alias("other")), "v")
-                       .select("v", "cu", "cv", "text", "other").mapInArrow(_linked_pairs(percent), f"u {kind}, v {kind}").distinct())
-        if groups is None and picks and len(picks) == 1:
-            # Where a list has two members, they have been compared.
-            more = members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 2").select("key")
-            members = stored(members.join(more, "key"))
+            partner = apart.select("key", member.alias("o"))
+        partner = partner.select("key", F.col("o.node").alias("v"), F.col("o.n").alias("on"), F.col("o.place").alias("oplace"), F.col("o.class").alias("cv"))
+        once = F.lit(True) if picks else F.col("node") > F.col("v")
+        met = (apart.join(partner, "key").where(once & fits & (F.col("class") != F.col("cv")))
+               .select(F.greatest("node", "v").alias("u"), F.least("node", "v").alias("v"),
+                       F.greatest("class", "cv").alias("cu"), F.least("class", "cv").alias("cv")).distinct())
+        links = links_of(met.join(facts.select(F.col("node").alias("u"), "n", "bits"), "u").join(other.drop("odigest"), "v"))
         if links.isEmpty():
             continue
         joined = components(links)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from claustro.llm import decontamination, lexical_search, set_join, source_divergence
@@ -166,3 +167,11 @@ def test_short_items_are_reported_word_for_word(spark):
              4: "It is 12.", 5: "See: 12", 6: None, 7: ""}
     assert leaks(spark, texts, items) == {(0, 1), (2, 2), (5, 5)}
     assert leaks(spark, {}, items) == leaks(spark, texts, {}) == set()
+
+
+def test_bits_of_sets_never_differ_in_more_places_than_the_sets():
+    rng = np.random.default_rng(12)
+    for size in (0, 1, 60, 70, 500, 3000):
+        a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        for b in (a[size // 5:], np.append(a, rng.integers(0, 2**63, size // 4 + 1).astype(np.uint64)), a[:0]):
+            assert set_join.differing_bits(set_join.odd_bits(a), set_join.odd_bits(b)) <= len(np.setxor1d(a, b))
