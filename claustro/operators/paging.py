@@ -53,7 +53,8 @@ def positions(df: DataFrame, order: list[Column], name: str, within: list[str] |
     The rows are range-partitioned and sorted by (within, order); each partition
     numbers its rows locally, a tiny table of per-partition counts gives the
     offsets, and a group's positions are shifted by the position of its first row.
-    A large group spans several partitions instead of one task. The sorted rows
+    That is looked up by partition and group, so a large group spans several
+    partitions instead of one task there too. The sorted rows
     are checkpointed so both passes see the same partitioning."""
     checkpoint_root(df.sparkSession)
     within = within or []
@@ -71,8 +72,10 @@ def positions(df: DataFrame, order: list[Column], name: str, within: list[str] |
            .join(F.broadcast(offsets), "_part")
            .withColumn("_pos", F.col("_off") + F.col("_local") + 1))
     if within:
-        first = out.groupBy(*within).agg(F.min("_pos").alias("_first"))
-        out = out.join(first, [out[c].eqNullSafe(first[c]) for c in within]).select(
+        # a group has at most one row per partition in this window
+        first = (out.groupBy("_part", *within).agg(F.min("_pos").alias("_start"))
+                 .withColumn("_first", F.min("_start").over(Window.partitionBy(*within))))
+        out = out.join(first, [out[c].eqNullSafe(first[c]) for c in ["_part", *within]]).select(
             out["*"], (F.col("_pos") - F.col("_first") + 1).alias("_rel"))
         pos = F.col("_rel")
     else:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claustro.functions import labels
 from claustro.functions.text import any_contains_ci, full_name
-from claustro.operators.counts import with_child_count
+from claustro.operators.counts import with_child_count_of_page
 from claustro.operators.paging import keyset_page, page, with_page_totals
 from claustro.sources.tables import load
 
@@ -42,7 +42,7 @@ def student_list_page(spark: SparkSession, data_dir: str, q: str = "ar", fecha_d
         (F.col("saldo") <= F.lit(saldo_max).cast("decimal(12,2)")) if saldo_max is not None else None,
     )).drop("fecha_nacimiento")
     shown = page(matches, [F.col("apellido"), F.col("nombre"), F.col("id")], page_no, per_page)
-    counted = with_child_count(shown, load(spark, data_dir, "matriculas").select("alumno_id"), "alumno_id", "num_matriculas")
+    counted = with_child_count_of_page(shown, load(spark, data_dir, "matriculas").select("alumno_id"), "alumno_id", "num_matriculas")
     return with_page_totals(counted, matches, per_page)
 
 
@@ -69,8 +69,8 @@ def professor_list_page(spark: SparkSession, data_dir: str, q: str = "a", depart
         (F.col("fecha_contratacion") >= _d(fecha_desde)) if fecha_desde else None,
     ))
     shown = page(matches, [F.col("apellido"), F.col("nombre"), F.col("id")], page_no, per_page)
-    counted = with_child_count(shown, load(spark, data_dir, "asignaturas").select("profesor_id"), "profesor_id",
-                               "num_asignaturas")
+    counted = with_child_count_of_page(shown, load(spark, data_dir, "asignaturas").select("profesor_id"), "profesor_id",
+                                       "num_asignaturas")
     return with_page_totals(counted, matches, per_page)
 
 
@@ -99,8 +99,8 @@ def subject_list_page(spark: SparkSession, data_dir: str, q: str = "datos", prec
     named = shown.join(prof, F.col("s.profesor_id") == F.col("p.id"), "left").select(
         "s.id", "s.nombre", "s.codigo", "s.creditos", "s.precio", "s.limite_alumnos",
         full_name(F.col("p.nombre"), F.col("p.apellido")).alias("profesor"))
-    counted = with_child_count(named, load(spark, data_dir, "matriculas").select("asignatura_id"), "asignatura_id",
-                               "num_alumnos")
+    counted = with_child_count_of_page(named, load(spark, data_dir, "matriculas").select("asignatura_id"), "asignatura_id",
+                                       "num_alumnos")
     seats = (counted.withColumn("libres", labels.free_seats("limite_alumnos", "num_alumnos"))
              .withColumn("estado", labels.seat_badge("libres")))
     return with_page_totals(seats, matches, per_page)

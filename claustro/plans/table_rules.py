@@ -38,9 +38,9 @@ def check_constraints_on(tables: dict[str, DataFrame]) -> DataFrame:
     for t in CORE_TABLES:
         df = tables[t]
         lit_t = F.lit(t).alias("tabla")
-        out.append(df.filter(null_violation(t)).select(lit_t, "id", F.lit("no_nulo").alias("regla")))
-        if TEXT_LIMITS[t]:
-            out.append(df.filter(length_violation(t)).select(lit_t, "id", F.lit("longitud").alias("regla")))
+        # rules that a row breaks by itself are read off in one pass
+        own = F.array(F.when(null_violation(t), F.lit("no_nulo")), F.when(length_violation(t), F.lit("longitud")))
+        out.append(df.select(lit_t, "id", F.explode(F.array_compact(own)).alias("regla")))
         out.append(unique_violators(df, t).select(lit_t, "id", F.lit("unico").alias("regla")))
     m = tables["matriculas"]
     out.append(rows_sharing_value(m, PAIR).select(F.lit("matriculas").alias("tabla"), "id", F.lit("par_unico").alias("regla")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from claustro.plans import campus, listings, pages, stats, text_search, views
+from claustro.plans import campus, listings, pages, stats, student_changes, table_rules, text_search, views
 
 
 def _plan(df) -> str:
@@ -36,3 +36,32 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_page_is_a_top_k(spark, sf001):
     plan = _plan(pages.student_list_page(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("job, column", [
+    (pages.student_list_page, "fecha_nacimiento"), (pages.professor_list_page, "fecha_contratacion"), (pages.subject_list_page, "precio"),
+    (pages.enrolment_list_page, "fecha_matricula"), (pages.academic_view_page, "fecha_matricula"),
+    (pages.enrolment_keyset_page, "fecha_matricula"), (pages.audit_log_search, "fecha_hora")])
+def test_every_page_pushes_its_range_to_the_scan(spark, sf001, job, column):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # long lists of filters are cut short otherwise
+    plan = _plan(job(spark, sf001))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = [line.split("PushedFilters: ")[1].split("ReadSchema")[0] for line in plan.split("\n") if "PushedFilters" in line]
+    assert any(f"Than({column}" in p or f"OrEqual({column}" in p for p in pushed)
+
+
+@pytest.mark.parametrize("job", [pages.student_list_page, pages.professor_list_page, pages.subject_list_page])
+def test_list_pages_count_only_children_of_shown_parents(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "LeftSemi, BuildRight" in plan
+
+
+def test_own_rules_of_a_table_share_one_scan(spark, sf001):
+    """Enrolments are read for their own rules, twice for each kind of repeated value, and once for each foreign key."""
+    plan = _plan(table_rules.check_constraints(spark, sf001))
+    assert sum("FileScan" in line and "/matriculas" in line for line in plan.split("\n")) <= 7
+
+
+def test_snapshot_difference_compares_only_students_named_by_the_feed(spark, sf001):
+    plan = _plan(student_changes.student_snapshot_diff(spark, sf001))
+    assert "LeftAnti" not in plan and "LeftSemi" in plan
