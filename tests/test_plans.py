@@ -65,3 +65,10 @@ def test_own_rules_of_a_table_share_one_scan(spark, sf001):
 def test_snapshot_difference_compares_only_students_named_by_the_feed(spark, sf001):
     plan = _plan(student_changes.student_snapshot_diff(spark, sf001))
     assert "LeftAnti" not in plan and "LeftSemi" in plan
+
+
+def test_surname_pairs_are_compared_where_they_meet(spark, sf001):
+    """Nothing is dealt again after the candidates are joined, of which there are far more than similar pairs."""
+    plan = _plan(text_search.surname_trigram_join(spark, sf001)).split("\n")
+    joined = next(k for k, line in enumerate(plan) if "Join" in line)
+    assert "part" in plan[joined] and not any("Exchange" in line for line in plan[:joined])
