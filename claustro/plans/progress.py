@@ -19,8 +19,11 @@ def _enrolled(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student: subjects passed, failed and pending, credits earned and the credit-weighted mean grade.
 
-    The best grade counts where a student enrolled in a subject more than once."""
-    best = _enrolled(spark, data_dir).groupBy("alumno_id", "asignatura_id").agg(F.max("calificacion").alias("nota"), F.first("creditos").alias("creditos"))
+    The best grade counts where a student enrolled in a subject more than once. It is found before
+    anything is joined, so a student with very many enrolments is a row per subject from there on."""
+    subjects = load(spark, data_dir, "asignaturas").select(F.col("id").alias("asignatura_id"), "creditos").dropDuplicates(["asignatura_id"])
+    best = (load(spark, data_dir, "matriculas").groupBy("alumno_id", "asignatura_id").agg(F.max("calificacion").alias("nota"))
+            .join(subjects, "asignatura_id"))
     passed, graded = F.col("nota") >= PASS_MARK, F.col("nota").isNotNull()
     points = F.sum((F.col("nota") * 100).cast("bigint") * F.col("creditos"))
     weight = F.sum(F.when(graded, F.col("creditos")))

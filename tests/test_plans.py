@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from claustro.plans import campus, listings, pages, stats, student_changes, table_rules, text_search, views
+from claustro.plans import campus, listings, pages, progress, stats, student_changes, table_rules, text_search, views
 
 
 def _plan(df) -> str:
@@ -72,3 +72,18 @@ def test_surname_pairs_are_compared_where_they_meet(spark, sf001):
     plan = _plan(text_search.surname_trigram_join(spark, sf001)).split("\n")
     joined = next(k for k, line in enumerate(plan) if "Join" in line)
     assert "part" in plan[joined] and not any("Exchange" in line for line in plan[:joined])
+
+
+@pytest.mark.parametrize("job", [progress.student_transcripts])
+def test_enrolments_are_grouped_before_any_join(spark, sf001, job):
+    """Else all enrolments of one student would meet in one task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with student tables too large to send around
+    lines = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    at = next(k for k, line in enumerate(lines) if "Relation" in line and "fecha_matricula" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above, level = [], depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < level:
+            above, level = [*above, line.lstrip(" :+-").split(" ")[0]], depth(line)
+    assert "Aggregate" in above[:above.index("Join")]
