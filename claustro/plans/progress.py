@@ -48,10 +48,12 @@ SELECT id AS alumno_id, ap AS aprobadas, su AS suspensas, pe AS pendientes, CAST
 
 
 def cohort_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per starting year and later year: how many of the students who first enrolled then have an enrolment, and their share."""
+    """Per starting year and later year: how many of the students who first enrolled then have an enrolment, and their share.
+
+    A student's enrolments of a year are one row before they meet the student table."""
     students = load(spark, data_dir, "alumnos").select(F.col("id").alias("alumno_id"))
-    years = (load(spark, data_dir, "matriculas").select("alumno_id", F.year("fecha_matricula").alias("anio"))
-             .join(students, "alumno_id", "left_semi").distinct())
+    years = (load(spark, data_dir, "matriculas").select("alumno_id", F.year("fecha_matricula").alias("anio")).distinct()
+             .join(students, "alumno_id", "left_semi"))
     first = years.groupBy("alumno_id").agg(F.min("anio").alias("cohorte"), F.collect_list("anio").alias("anios"))  # a row per year at most
     size = first.groupBy("cohorte").agg(F.count(F.lit(1)).alias("alumnos"))
     active = first.select("cohorte", F.explode("anios").alias("anio")).groupBy("cohorte", "anio").agg(F.count(F.lit(1)).alias("activos"))

@@ -74,7 +74,7 @@ def test_surname_pairs_are_compared_where_they_meet(spark, sf001):
     assert "part" in plan[joined] and not any("Exchange" in line for line in plan[:joined])
 
 
-@pytest.mark.parametrize("job", [progress.student_transcripts])
+@pytest.mark.parametrize("job", [progress.student_transcripts, progress.cohort_activity_by_year])
 def test_enrolments_are_grouped_before_any_join(spark, sf001, job):
     """Else all enrolments of one student would meet in one task."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with student tables too large to send around
