@@ -4,6 +4,7 @@ snapshot difference."""
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claustro.functions.labels import round_half_up_ratio, total_pages
+from claustro.operators import scan
 from claustro.operators.maintenance import add_columns, snapshot_diff, upsert
 from claustro.operators.paging import keyset_page, page, page_number, positions, with_page_totals
 from claustro.operators.scan import exclusive_prefix
@@ -118,3 +120,14 @@ def test_display_labels(spark):
     assert rows[0].m == "1234.50 €" and rows[1].m == "—"
     assert rows[0].t == "x" * 120 + "..." and rows[1].t == "short"
     assert rows[0].e and rows[1].e
+
+
+def test_rows_of_a_large_key_are_dealt_by_bucket(spark, skewed, monkeypatch):
+    """Also where the rows come dealt by key; nulls are a key, and the result is that of one window."""
+    monkeypatch.setattr(scan, "MOST_ROWS", 500)
+    rows = skewed.withColumn("k", F.when(F.col("k") != 7, F.col("k"))).unionByName(skewed.where("k = 7").withColumn("seq", F.col("seq") + 5000)).repartition("k")
+    out = exclusive_prefix(rows, ["k"], ["seq"], F.floor(F.col("seq") / 97).cast("bigint"), sums=[("s", "v")], lasts=[("l", "v")], mins=[("m", "v")])
+    assert re.search(r"hashpartitioning\(k#\w+, _bkt#", out._jdf.queryExecution().executedPlan().toString())
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    ref = rows.select("seq", F.coalesce(F.sum("v").over(w), F.lit(0)), F.last("v", ignorenulls=True).over(w), F.min("v").over(w))
+    assert sorted(out.select("seq", "s", "l", "m").collect(), key=str) == sorted(ref.collect(), key=str)
