@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claustro.operators.maintenance import rows_sharing_value
+from claustro.session import stored
 from claustro.sources.tables import CORE_TABLES, FOREIGN_KEYS, REQUIRED, TEXT_LIMITS, UNIQUE, load, save_snapshot
 
 PAIR = ["alumno_id", "asignatura_id"]
@@ -55,55 +56,55 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_constraints_on({t: load(spark, data_dir, t) for t in CORE_TABLES})
 
 
-def validated_tables(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """(accepted, rejected) per core table. Rules apply in table order so a
-    foreign key is checked against the accepted parent rows; a repeated enrolment
-    pair keeps only its smallest id among rows that pass every other rule.
-    Rejected rows carry the first broken rule in ``regla``."""
+def _repeated(df: DataFrame, cols: list[str], *more) -> DataFrame:
+    """The values of some columns, none null, that several rows hold."""
+    return (df.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"), *more).where("_rows > 1").drop("_rows"))
+
+
+def _marked(df: DataFrame, keys: DataFrame, cols: list[str], broken, rule: str) -> DataFrame:
+    """Rows whose values of `cols` are among the keys, and that no other rule rejects, get this rule if `broken` holds.
+
+    Keys that break a rule are few as a rule. They are stored first, so that the planner knows their size and sends
+    them to the rows, instead of moving all rows to them."""
+    keys = stored(keys).withColumn("_hit", F.lit(True))
+    marked = df.join(keys, cols, "left").withColumn("regla", F.coalesce("regla", F.when(F.col("_hit") & broken, F.lit(rule))))
+    return marked.select(*df.columns)
+
+
+def flagged_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The core tables with the first broken rule of each row in ``regla``, null if it breaks none.
+
+    Rules apply in table order so a foreign key is checked against the accepted parent rows; a repeated
+    enrolment pair keeps only its smallest id among rows that pass every other rule."""
     result = {}
-    accepted_ids = {}
     for t in CORE_TABLES:
         df = tables[t]
-        dup = unique_violators(df, t).select(F.col("id").alias("_dup_id")).withColumn("_dup", F.lit(True))
-        flagged = df.join(dup, df["id"].eqNullSafe(dup["_dup_id"]), "left").drop("_dup_id")
-        rule = F.when(null_violation(t), F.lit("no_nulo"))
-        if TEXT_LIMITS[t]:
-            rule = rule.when(length_violation(t), F.lit("longitud"))
-        rule = rule.when(F.col("_dup").isNotNull(), F.lit("unico"))
-        flagged = flagged.withColumn("regla", rule).drop("_dup")
+        flagged = df.withColumn("regla", F.when(null_violation(t), F.lit("no_nulo")).when(length_violation(t), F.lit("longitud")))
+        for c in UNIQUE[t]:
+            flagged = _marked(flagged, _repeated(df, [c]), [c], F.lit(True), "unico")
         for child, fk, parent in FOREIGN_KEYS:
-            if child != t:
-                continue
-            parent_ids = accepted_ids[parent].select(F.col("id").alias(f"_p_{fk}")).withColumn(f"_ok_{fk}", F.lit(True))
-            flagged = flagged.join(parent_ids, flagged[fk] == parent_ids[f"_p_{fk}"], "left").drop(f"_p_{fk}")
-            flagged = flagged.withColumn("regla", F.when(F.col("regla").isNotNull(), F.col("regla"))
-                                         .when(F.col(fk).isNotNull() & F.col(f"_ok_{fk}").isNull(), F.lit("clave_ajena"))
-                                         ).drop(f"_ok_{fk}")
+            if child == t:
+                accepted = result[parent].where("regla is null").select(F.col("id").alias(fk))
+                unknown = df.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows")).drop("_rows").dropna().join(accepted, fk, "left_anti")
+                flagged = _marked(flagged, unknown, [fk], F.lit(True), "clave_ajena")
         if t == "matriculas":
-            passing = flagged.filter(F.col("regla").isNull() & F.col("alumno_id").isNotNull() & F.col("asignatura_id").isNotNull())
-            first = passing.groupBy(*PAIR).agg(F.min("id").alias("_first"))
-            flagged = flagged.join(first, PAIR, "left").withColumn(
-                "regla", F.when(F.col("regla").isNotNull(), F.col("regla"))
-                .when(F.col("_first").isNotNull() & (F.col("id") != F.col("_first")), F.lit("par_unico"))).drop("_first")
-        flagged = flagged.cache()
-        acc = flagged.filter(F.col("regla").isNull()).drop("regla")
-        rej = flagged.filter(F.col("regla").isNotNull())
-        accepted_ids[t] = acc.select("id")
-        result[t] = (acc, rej)
+            again = _repeated(flagged.where("regla is null"), PAIR, F.min("id").alias("_first"))
+            flagged = _marked(flagged, again, PAIR, F.col("id") != F.col("_first"), "par_unico")
+        result[t] = flagged
     return result
 
 
+def validated_tables(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """(accepted, rejected) per core table. Rejected rows carry the first broken rule in ``regla``."""
+    return {t: (df.where("regla is null").drop("regla"), df.where("regla is not null")) for t, df in flagged_tables(tables).items()}
+
+
 def load_academic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, loaded and rejected per core table."""
-    res = validated_tables({t: load(spark, data_dir, t) for t in CORE_TABLES})
-    parts = []
-    for t in CORE_TABLES:
-        acc, rej = res[t]
-        counts = (acc.select(F.lit(1).alias("_a"), F.lit(0).alias("_r"))
-                  .unionByName(rej.select(F.lit(0).alias("_a"), F.lit(1).alias("_r"))))
-        parts.append(counts.agg(F.lit(t).alias("tabla"), F.count(F.lit(1)).alias("leidas"),
-                                F.sum("_a").cast("bigint").alias("cargadas"), F.sum("_r").cast("bigint").alias("rechazadas")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    flagged = flagged_tables({t: load(spark, data_dir, t) for t in CORE_TABLES})
+    counts = [df.agg(F.lit(t).alias("tabla"), F.count(F.lit(1)).alias("leidas"), F.count_if(F.col("regla").isNull()).alias("cargadas"),
+                     F.count_if(F.col("regla").isNotNull()).alias("rechazadas")) for t, df in flagged.items()]
+    return reduce(lambda a, b: a.unionByName(b), counts)
 
 
 def write_academic_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:

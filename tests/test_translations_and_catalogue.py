@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claustro.functions.json_i18n import translations as parse_translations
 from claustro.plans import catalogue, table_rules, translations, views
-from claustro.sources.tables import load
+from claustro.sources.tables import CORE_TABLES, load
 
 
 def _obj(text):
@@ -146,3 +146,10 @@ def test_repeated_cancellation_refunds_once(spark, sf001, tmp_path):
     before = a.where(f"id = {row.alumno_id}").first().saldo or 0
     after = spark.read.parquet(out["alumnos"]).where(f"id = {row.alumno_id}").first().saldo or 0
     assert after in (0, before + row.precio)
+
+
+def test_rules_send_broken_keys_to_the_rows(spark, sf001):
+    """Enrolments are not dealt by student to find those of unknown ones."""
+    flagged = table_rules.flagged_tables({t: load(spark, sf001, t) for t in CORE_TABLES})["matriculas"]
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
