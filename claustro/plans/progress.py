@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claustro.functions.labels import PASS_MARK, round_half_up_ratio
+from claustro.session import stored
 from claustro.sources.tables import load
 
 
-def _enrolled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrolments of existing students in existing subjects, with the subject's credits."""
-    subjects = load(spark, data_dir, "asignaturas").select(F.col("id").alias("asignatura_id"), "creditos")
-    students = load(spark, data_dir, "alumnos").select(F.col("id").alias("alumno_id"))
-    return load(spark, data_dir, "matriculas").join(subjects, "asignatura_id").join(students, "alumno_id", "left_semi")
-
-
 def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student: subjects passed, failed and pending, credits earned and the credit-weighted mean grade.
 
@@ -70,23 +64,59 @@ FROM y JOIN c USING (alumno_id) JOIN n USING (cohorte) GROUP BY 1, 2
 """
 
 
+#: Students with more subjects than this don't have their pairs written out, if they are among the few with most.
+BUSY_SUBJECTS, MOST_BUSY = 500, 4
+
+
+def _ranked_by_share(pairs: DataFrame, most: int) -> DataFrame:
+    """The `most` others (otra_id) of each subject with the largest part of students in common.
+
+    `n` and `m` are the students of the two, `comunes` those of both. Fractions are compared exactly, by 62 binary
+    digits: more than it takes to tell apart fractions of counts below 2**31."""
+    union = F.col("n") + F.col("m") - F.col("comunes")
+    digits = lambda rest: F.call_function("div", F.shiftleft(rest, 31), union)
+    share = [digits(F.col("comunes")), digits(F.shiftleft("comunes", 31) % union)]
+    rank = Window.partitionBy("asignatura_id").orderBy(F.desc("_high"), F.desc("_low"), "otra_id")
+    return (pairs.withColumns({"_high": share[0], "_low": share[1]}).withColumn("puesto", F.row_number().over(rank))
+            .where(F.col("puesto") <= most).drop("_high", "_low"))
+
+
 def related_subjects(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
     """For each subject the other subjects that share the largest part of their students with it.
 
-    Pairs are formed within one student's subjects and counted at once, so their number is that of subject pairs
-    in a task, not of students. Equal fractions are compared exactly, as whole numbers."""
-    taken = _enrolled(spark, data_dir).select("alumno_id", "asignatura_id").distinct()
-    sizes = taken.groupBy("asignatura_id").agg(F.count(F.lit(1)).alias("n"))
-    lists = taken.groupBy("alumno_id").agg(F.collect_list("asignatura_id").alias("s"))
-    pairs = (lists.select("s", F.explode("s").alias("asignatura_id")).select("asignatura_id", F.explode("s").alias("otra_id"))
-             .where("asignatura_id != otra_id").groupBy("asignatura_id", "otra_id").agg(F.count(F.lit(1)).alias("comunes")))
-    union = F.col("n") + F.col("m") - F.col("comunes")
-    # Different fractions of counts below 10**9 differ by more than 10**-18, so this many digits tell them apart.
-    exact = (F.col("comunes").cast("decimal(19,0)") * F.lit(10 ** 18).cast("decimal(19,0)")).cast("decimal(38,0)")
-    rank = Window.partitionBy("asignatura_id").orderBy(F.desc("_share"), "otra_id")
-    return (pairs.join(sizes, "asignatura_id").join(sizes.select(F.col("asignatura_id").alias("otra_id"), F.col("n").alias("m")), "otra_id")
-            .withColumn("_share", F.call_function("div", exact, union.cast("decimal(19,0)"))).withColumn("puesto", F.row_number().over(rank))
-            .where(F.col("puesto") <= most).select("asignatura_id", "otra_id", "puesto", "comunes", (F.col("comunes") / union).alias("similitud")))
+    Pairs are formed within one student's subjects and counted, each pair once for both directions. The few students
+    who take very many subjects would make most of them. They are bits of a number that each subject carries instead:
+    the bits that two subjects share are counted for every pair."""
+    students = load(spark, data_dir, "alumnos").select(F.col("id").alias("alumno_id"))
+    subjects = load(spark, data_dir, "asignaturas").select(F.col("id").alias("asignatura_id"))
+    taken = stored(load(spark, data_dir, "matriculas").select("alumno_id", "asignatura_id").distinct()
+                   .join(subjects, "asignatura_id", "left_semi").join(students, "alumno_id", "left_semi"))
+    count = F.count(F.lit(1))
+    busy = [r[0] for r in taken.groupBy("alumno_id").agg(count.alias("k")).where(F.col("k") > BUSY_SUBJECTS)
+            .orderBy(F.desc("k"), "alumno_id").limit(MOST_BUSY).collect()]
+    bit = F.lit(0)
+    for k, student in enumerate(busy):
+        bit = F.when(F.col("alumno_id") == student, F.lit(1 << k)).otherwise(bit)
+    sizes = taken.groupBy("asignatura_id").agg(count.alias("n"), F.bit_or(bit).alias("bits"))
+    others = sizes.select(F.col("asignatura_id").alias("otra_id"), F.col("n").alias("m"), F.col("bits").alias("_bits"))
+    shared_bits = F.bit_count(F.col("bits").bitwiseAND(F.col("_bits")))
+
+    lists = taken.where(~F.col("alumno_id").isin(busy)).groupBy("alumno_id").agg(F.array_sort(F.collect_list("asignatura_id")).alias("s"))
+    later = F.explode(F.slice("s", F.col("i") + 2, F.size("s")))
+    pairs = (lists.select("s", F.posexplode("s").alias("i", "a")).select("a", later.alias("b")).groupBy("a", "b").agg(count.alias("comunes"))
+             .select("comunes", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
+             .select(F.col("p.a").alias("asignatura_id"), F.col("p.b").alias("otra_id"), "comunes")
+             .join(sizes, "asignatura_id").join(others, "otra_id").withColumn("comunes", F.col("comunes") + shared_bits))
+    cols = ["asignatura_id", "otra_id", "n", "m", "comunes"]
+    best = _ranked_by_share(pairs, most)
+    if busy:
+        # Of subjects with the same bits and no other student in common with this one, the smallest come first; one may be this one.
+        smallest = others.where("_bits != 0").withColumn("_k", F.row_number().over(Window.partitionBy("_bits").orderBy("m", "otra_id")))
+        by_bits = (sizes.join(F.broadcast(smallest.where(F.col("_k") <= most + 1)), (shared_bits > 0) & (F.col("asignatura_id") != F.col("otra_id")))
+                   .withColumn("comunes", shared_bits.cast("bigint")).select(*cols))
+        # A pair that is in both has its full count in the first.
+        best = _ranked_by_share(best.select(*cols).unionByName(by_bits).groupBy(*cols[:-1]).agg(F.max("comunes").alias("comunes")), most)
+    return best.select("asignatura_id", "otra_id", "puesto", "comunes", (F.col("comunes") / (F.col("n") + F.col("m") - F.col("comunes"))).alias("similitud"))
 
 
 RELATED_SUBJECTS_SQL = """

@@ -102,3 +102,11 @@ CASES3 = [
 def test_text_and_maintenance_match_reference_sql(spark, request, job, sql, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_related_subjects_with_students_of_very_many(spark, request, monkeypatch, folder):
+    """The pairs of the students with most subjects are counted without being written out."""
+    monkeypatch.setattr(progress, "BUSY_SUBJECTS", 3)
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(progress.related_subjects(spark, data_dir), progress.RELATED_SUBJECTS_SQL, data_dir)
