@@ -181,6 +181,27 @@ def geodesic_distance(p, q) -> Column:
     return F.when(is_located(p) & is_located(q), d)
 
 
+#: Up to this distance the straight line and the mean curvature give the distance on the ellipsoid to less than 0.1 mm.
+NEAR_METRES, MEAN_RADIUS = 10_000.0, 6_371_000.0
+
+
+def space_point(p) -> Column:
+    """A point of the surface in metres from the centre of the ellipsoid; null when it is not on the globe."""
+    lon, lat = F.radians(_col(p)["lon"]), F.radians(_col(p)["lat"])
+    flat = (1 - WGS84_F) ** 2
+    n = F.lit(WGS84_A) / F.sqrt(1 - F.lit(1 - flat) * F.sin(lat) * F.sin(lat))
+    place = F.struct((n * F.cos(lat) * F.cos(lon)).alias("x"), (n * F.cos(lat) * F.sin(lon)).alias("y"), (n * F.lit(flat) * F.sin(lat)).alias("z"))
+    return F.when(_col(p)["lat"].between(-90, 90), place)
+
+
+def near_distance(p, q) -> Column:
+    """Distance in metres between two points given by `space_point`, to be used up to NEAR_METRES."""
+    p, q = _col(p), _col(q)
+    x, y, z = (p[k] - q[k] for k in "xyz")
+    line = F.sqrt(x * x + y * y + z * z)
+    return line * (1 + line * line / F.lit(24 * MEAN_RADIUS ** 2))
+
+
 def strictly_inside(ring, p) -> Column:
     """True when the point is in the interior of the ring (plane polygon in
     degrees); a point on an edge or a vertex is not inside."""

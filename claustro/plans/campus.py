@@ -29,11 +29,16 @@ def classrooms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = located_students(spark, data_dir).select(F.col("id").alias("alumno_id"), F.col("geom"))
-    rooms = classrooms(spark, data_dir).select(F.col("id").alias("asignatura_id"), "codigo",
-                                               geo.centroid("aula").alias("centro"))
-    pairs = pair_with_small_side(st, rooms)
-    return pairs.withColumn("distancia_metros", F.round(geo.geodesic_distance("geom", "centro"), 1))
+    """All pairs with their distance. Most lie on one campus, where a short formula is exact enough; only pairs
+    farther apart need the iteration on the ellipsoid."""
+    st = located_students(spark, data_dir).select(F.col("id").alias("alumno_id"), "geom", geo.space_point("geom").alias("_p"))
+    rooms = classrooms(spark, data_dir).select(F.col("id").alias("asignatura_id"), "codigo", geo.centroid("aula").alias("centro"))
+    pairs = pair_with_small_side(st, rooms.withColumn("_q", geo.space_point("centro")))
+    metres = geo.near_distance("_p", "_q")
+    near = F.coalesce(metres <= geo.NEAR_METRES, F.lit(False))
+    cols = ["alumno_id", "asignatura_id", "codigo"]
+    return (pairs.where(near).select(*cols, (F.floor(metres * 10 + 0.5) / 10).alias("distancia_metros"))
+            .unionByName(pairs.where(~near).select(*cols, F.round(geo.geodesic_distance("geom", "centro"), 1).alias("distancia_metros"))))
 
 
 def student_classroom_distances(spark: SparkSession, data_dir: str) -> DataFrame:

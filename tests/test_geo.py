@@ -133,3 +133,12 @@ def test_walking_minutes_follow_distances(spark, sf001):
     assert d.keys() == w.keys()
     for k, m in w.items():
         assert m == round(d[k] / 83.3)
+
+
+def test_short_distances_equal_the_iteration(spark):
+    """Also across the date line and near a pole."""
+    starts = [(-3.7, 40.4), (179.99, -17.0), (20.0, 89.95), (0.0, 0.0)]
+    rows = [((lon, lat), (lon + dx, lat + dy)) for lon, lat in starts for dx in (0.0, 0.0001, 0.03) for dy in (0.0, -0.0002, 0.04)]
+    df = spark.createDataFrame(rows, "p struct<lon:double,lat:double>, q struct<lon:double,lat:double>")
+    for r in df.select(geo.near_distance(geo.space_point("p"), geo.space_point("q")).alias("near"), geo.geodesic_distance("p", "q").alias("exact")).collect():
+        assert r.exact < geo.NEAR_METRES and abs(r.near - r.exact) < 1e-4
