@@ -79,7 +79,7 @@ def total_pages(total, per_page: int = PAGE_SIZE) -> Column:
 
 def walk_minutes(metres) -> Column:
     """Whole minutes at 83.3 m per minute, rounded half to even."""
-    return F.bround(_col(metres) / F.lit(WALK_METRES_PER_MINUTE), 0).cast("bigint")
+    return F.rint(_col(metres) / F.lit(WALK_METRES_PER_MINUTE)).cast("bigint")
 
 
 def round_half_up_ratio(total_cents, n, out_type: str = "decimal(10,2)") -> Column:
