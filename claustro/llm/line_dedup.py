@@ -66,9 +66,8 @@ class Lines:
         if not len(chosen):
             return np.zeros(0, np.uint64)
         pairs = mix(self.codes[:-1].astype(np.uint64) << np.uint64(32) | self.codes[1:].astype(np.uint64)) >> np.uint64(58)
-        bits = np.append(np.uint64(1) << pairs, np.uint64(0))
-        bounds = np.column_stack([self.start[chosen], self.start[chosen] + self.length[chosen] - 1]).ravel()
-        return np.bitwise_xor.reduceat(bits, bounds)[::2]
+        before = np.bitwise_xor.accumulate(np.append(np.uint64(0), np.uint64(1) << pairs))
+        return before[self.start[chosen]] ^ before[self.start[chosen] + self.length[chosen] - 1]
 
 
 def allowed_edits(length: np.ndarray, max_edits: int | None) -> np.ndarray:
