@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claustro.operators.ordered_decisions import SEQ_BUCKET
-from claustro.operators.scan import exclusive_prefix
-from claustro.plans.enrolment import balance_updates, decide_requests, new_enrolment_rows, outcome, requests_with_context
+from claustro.operators.scan import exclusive_prefix, largest_key
+from claustro.plans.enrolment import balance_updates, context_from_state, decide_requests, new_enrolment_rows, outcome, starting_state
 from claustro.session import stored
 from claustro.sources.tables import append_rows, load_tables, save_snapshot
 
@@ -30,31 +30,31 @@ def effective_cancellations(cancellations: DataFrame, asignaturas: DataFrame, ma
     return once.join(enrolled, "matricula_id").join(prices, "asignatura_id").select("matricula_id", "c.seq", *PAIR, "precio", "c.cancelado_en")
 
 
-def _ended_pairs(cancelled: DataFrame, matriculas: DataFrame) -> DataFrame:
-    """Pairs of which every enrolment is cancelled, and before which request the last one is."""
-    pairs = cancelled.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_cancelled"), F.max("seq").alias("_ended"))
-    return (matriculas.select(*PAIR).join(pairs, PAIR).groupBy(*PAIR, "_cancelled", "_ended").agg(F.count(F.lit(1)).alias("_rows"))
-            .where("_rows = _cancelled").select(*PAIR, "_ended"))
+def _pairs_with_end(cancelled: DataFrame, matriculas: DataFrame) -> DataFrame:
+    """The enrolled pairs and, if every enrolment of a pair is cancelled, before which request the last one is (``hasta``)."""
+    rows = matriculas.select(*PAIR, F.lit(1).alias("_left"), F.lit(None).cast("bigint").alias("seq")).unionByName(
+        cancelled.select(*PAIR, F.lit(-1).alias("_left"), "seq"))
+    return rows.dropna(subset=PAIR).groupBy(*PAIR).agg(F.when(F.sum("_left") == 0, F.max("seq")).alias("hasta"))
 
 
-def _before(events: DataFrame, key: str, total: str, value: str, width: int) -> DataFrame:
+def _before(events: DataFrame, key: str, total: str, value: str, width: int, most: int | None = None) -> DataFrame:
     """The sum of `value` over the key's earlier events; at one sequence number, cancellations come before the request."""
-    return exclusive_prefix(events, [key], ["seq", "clase", "numero"], F.floor(F.col("seq") / width).cast("bigint"), sums=[(total, value)])
+    return exclusive_prefix(events, [key], ["seq", "clase", "numero"], F.floor(F.col("seq") / width).cast("bigint"), sums=[(total, value)], most=most)
 
 
 def context_with_cancellations(requests: DataFrame, cancelled: DataFrame, alumnos: DataFrame, asignaturas: DataFrame,
                                matriculas: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
     """Requests with the facts that their checks need, as the cancellations before each of them leave these."""
-    ctx = stored(requests_with_context(requests, alumnos, asignaturas, matriculas))
-    zero = F.lit(0).cast("decimal(18,2)")
-    events = (ctx.select("seq", F.lit(1).alias("clase"), F.col("seq").alias("numero"), *PAIR, F.lit(0).cast("bigint").alias("seat"), zero.alias("refund"))
-              .unionByName(cancelled.select("seq", F.lit(0).alias("clase"), F.col("matricula_id").alias("numero"), *PAIR,
-                                            F.lit(1).cast("bigint").alias("seat"), F.col("precio").cast("decimal(18,2)").alias("refund"))))
-    freed = _before(events, "asignatura_id", "_freed", "seat", width).where("clase = 1").select("seq", "_freed")
-    paid = _before(events, "alumno_id", "_paid", "refund", width).where("clase = 1").select("seq", "_paid")
-    still = F.col("dup0") & (F.col("_ended").isNull() | (F.col("_ended") > F.col("seq")))
-    return (ctx.join(_ended_pairs(cancelled, matriculas), PAIR, "left").join(freed, "seq").join(paid, "seq")
-            .withColumns({"dup0": still, "base_n": F.col("base_n") - F.col("_freed"), "saldo0": F.col("saldo0") + F.col("_paid")})
+    state = starting_state(alumnos, asignaturas, matriculas) | {"pares": _pairs_with_end(cancelled, matriculas)}
+    ctx = stored(context_from_state(requests, state))
+    # Cancellations are rows among the requests, so that each request has its sums where it is.
+    events = (ctx.withColumns({"clase": F.lit(1), "numero": F.col("seq"), "seat": F.lit(0).cast("bigint"), "refund": F.lit(0).cast("decimal(18,2)")})
+              .unionByName(cancelled.select("seq", F.lit(0).alias("clase"), F.col("matricula_id").alias("numero"), *PAIR, F.lit(1).cast("bigint").alias("seat"),
+                                            F.col("precio").cast("decimal(18,2)").alias("refund")), allowMissingColumns=True))
+    student_events = largest_key(events, "alumno_id")
+    events = _before(events, "asignatura_id", "_freed", "seat", width)
+    events = _before(events, "alumno_id", "_paid", "refund", width, student_events)
+    return (events.where("clase = 1").withColumns({"base_n": F.col("base_n") - F.col("_freed"), "saldo0": F.col("saldo0") + F.col("_paid")})
             .select(*ctx.columns))
 
 

@@ -66,3 +66,10 @@ def test_written_tables_follow_the_events(spark, sf001, tmp_path):
         assert float(balances[step.registro_id]) == old != new
         balances[step.registro_id] = new
     assert {r.id: r.saldo and float(r.saldo) for r in spark.read.parquet(paths["alumnos"]).collect()} == {k: v and float(v) for k, v in balances.items()}
+
+
+def test_a_pair_ends_with_the_last_of_its_enrolments(spark):
+    enrolled = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (1, 2), (2, 1), (None, 1)], "alumno_id long, asignatura_id long")
+    cancelled = spark.createDataFrame([(1, 1, 4), (1, 1, 8), (1, 2, 12), (None, 1, 16)], "alumno_id long, asignatura_id long, seq long")
+    pairs = cancelled_requests._pairs_with_end(cancelled, enrolled).collect()
+    assert sorted(pairs) == [(1, 1, 8), (1, 2, None), (2, 1, None)]
