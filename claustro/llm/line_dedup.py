@@ -12,11 +12,16 @@ line that shares a segment first, and with the others only if that one is too
 different, so a large family of near-equal lines costs a comparison per line. Bits of
 the character pairs in a line, of which an edit changes four at most, rule out most lines
 that only share a segment.
+
+Variants of one line, each with words changed at other places, share segments without
+being near each other. They are told apart by where they leave a line of reference: near
+lines do so at about the same place, seen from either end. So only those are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +40,25 @@ MAX_EDITS, EDIT_CHARS = 3, 20
 LENGTH_STEP = 16
 #: Shorter lines stay: they are headings, list items and the like.
 MIN_CHARS = 20
+#: Lines that share a segment meet by the part of their line of reference, of so many, in which they leave it.
+PLACES = 64
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+@lru_cache(4)
+def _powers(size: int, base: int) -> np.ndarray:
+    """The first `size` powers of the base, from 1 on."""
+    return np.cumprod(np.append(np.uint64(1), np.full(size - 1, base, np.uint64)))
+
+
+@cache
+def _spread_codes() -> np.ndarray:
+    """A 64-bit number for every code point."""
+    return mix(np.arange(1, 0x110001, dtype=np.uint64))
+
+
 class Lines:
     """The lines of some texts as code points, with hashes of any part of a line."""
 
@@ -51,22 +70,23 @@ class Lines:
         self.start = np.append(0, ends[:-1] + 1)
         self.length = ends - self.start
         self.text = np.searchsorted(np.cumsum([len(t or "") + 1 for t in texts]), self.start, "right")
-        n = len(codes) + 1
-        powers = np.cumprod(np.append(np.uint64(1), np.full(n - 1, _BASE, np.uint64)))
-        self._back = np.cumprod(np.append(np.uint64(1), np.full(n - 1, _BASE_INVERSE, np.uint64)))
-        self._sums = np.append(np.uint64(0), np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * powers[:-1]))
+        size = 1 << len(codes).bit_length()  # few sizes, so that slices share their powers
+        self._back = _powers(size, _BASE_INVERSE)
+        self._spread = _spread_codes()[codes]
+        self._sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(self._spread * _powers(size, _BASE)[:len(codes)], out=self._sums[1:])
 
     def part(self, at: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Hashes of `length` characters from position `at`."""
         return mix((self._sums[at + length] - self._sums[at]) * self._back[at] + length.astype(np.uint64))
 
-
     def pair_bits(self, chosen: np.ndarray) -> np.ndarray:
         """For lines of two characters or more: whether an odd number of their character pairs falls on each of 64 bits."""
         if not len(chosen):
             return np.zeros(0, np.uint64)
-        pairs = mix(self.codes[:-1].astype(np.uint64) << np.uint64(32) | self.codes[1:].astype(np.uint64)) >> np.uint64(58)
-        before = np.bitwise_xor.accumulate(np.append(np.uint64(0), np.uint64(1) << pairs))
+        pairs = (self._spread[:-1] * np.uint64(_BASE) + self._spread[1:]) >> np.uint64(58)
+        before = np.zeros(len(pairs) + 1, np.uint64)
+        np.bitwise_xor.accumulate(np.uint64(1) << pairs, out=before[1:])
         return before[self.start[chosen]] ^ before[self.start[chosen] + self.length[chosen] - 1]
 
 
@@ -147,14 +167,14 @@ def _keys(max_edits: int | None, min_chars: int):
     return run
 
 
-def within_edits(a: list[str], b: list[str], max_edits: int) -> np.ndarray:
-    """Which pairs a[k], b[k] are within max_edits edits, all pairs advancing a character at a time.
+def _edit_rows(a: list[str], b: list[str], max_edits: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """For i from 0 on: what a's first i characters can become, for all pairs a[k], b[k] at once.
 
     Bit k of row d says that a's first i characters become b's first i + k - max_edits
     with at most d edits, so each row is a band around the diagonal held in one integer.
+    Ends when no pair can match any more.
     """
-    sizes_a, sizes_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-    longest, band = int(max(sizes_a.max(initial=0), sizes_b.max(initial=0))), 2 * max_edits + 1
+    longest, band = max(map(len, [*a, *b]), default=0), 2 * max_edits + 1
 
     def grid(texts: list[str], before: int, fill: int) -> np.ndarray:
         out = np.full((longest + 2 * band, len(texts)), fill, np.uint32)
@@ -164,12 +184,11 @@ def within_edits(a: list[str], b: list[str], max_edits: int) -> np.ndarray:
 
     left, right = grid(a, 0, 0xFFFFFFFE), grid(b, max_edits, 0xFFFFFFFF)
     rows = [np.full(len(a), ((1 << (d + 1)) - 1) << max_edits, np.uint64) for d in range(max_edits + 1)]
-    final = (sizes_b - sizes_a + max_edits).clip(0, band).astype(np.uint64)
-    possible = np.abs(sizes_b - sizes_a) <= max_edits
-    result, one = np.zeros(len(a), bool), np.uint64(1)
+    one = np.uint64(1)
     for i in range(longest + 1):
-        done = sizes_a == i
-        result[done] = (rows[-1][done] >> final[done]) & one
+        yield i, rows
+        if not rows[-1].any():
+            return
         equal = np.zeros(len(a), np.uint64)
         for k in range(band):
             equal |= (left[i] == right[i + k]).astype(np.uint64) << np.uint64(k)
@@ -179,7 +198,33 @@ def within_edits(a: list[str], b: list[str], max_edits: int) -> np.ndarray:
             if d:
                 new |= before | (before >> one) | above | (above << one)
             before, above, rows[d] = row, new, new
-    return result & possible
+
+
+def within_edits(a: list[str], b: list[str], max_edits: int) -> np.ndarray:
+    """Which pairs a[k], b[k] are within max_edits edits, all pairs advancing a character at a time."""
+    sizes_a, sizes_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+    final = (sizes_b - sizes_a + max_edits).clip(0, 2 * max_edits + 1).astype(np.uint64)
+    result = np.zeros(len(a), bool)
+    for i, rows in _edit_rows(a, b, max_edits):
+        done = sizes_a == i
+        result[done] = (rows[-1][done] >> final[done]) & np.uint64(1)
+    return result & (np.abs(sizes_b - sizes_a) <= max_edits)
+
+
+def leaving(texts: list[str], reference: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text leaves its line of reference: (first, last), as lengths of the reference's beginning.
+
+    The shortest beginning that the text lacks, and the shortest that no beginning of the
+    text is within max_edits edits of; one more than the reference has if there is none.
+    Of two texts within max_edits edits, neither leaves the reference for the first time
+    after the other's last: what one begins with, the other has with these edits.
+    """
+    none = np.array([len(x) + 1 for x in reference])
+    first, last = none.copy(), none.copy()
+    for i, rows in _edit_rows(reference, texts, max_edits):
+        first[(rows[0] == 0) & (first > i)] = i
+        last[(rows[-1] == 0) & (last > i)] = i
+    return first, last
 
 
 def _near(max_edits: int | None):
@@ -198,6 +243,24 @@ def _near(max_edits: int | None):
     return run
 
 
+def _leaving(max_edits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            texts, reference = batch.column("text").to_pylist(), batch.column("other").to_pylist()
+            places = np.zeros((4, len(texts)), np.int64)
+            order = np.argsort([len(x) for x in reference])
+            for part in np.array_split(order, len(order) // 256 + 1):
+                a, b = [texts[k] for k in part], [reference[k] for k in part]
+                places[:2, part] = leaving(a, b, max_edits)
+                places[2:, part] = leaving([x[::-1] for x in a], [x[::-1] for x in b], max_edits)
+            size = np.array([len(x) + 2 for x in reference])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("line"), batch.column("against"), *map(pa.array, places), *map(pa.array, places[:2] * PLACES // size)],
+                ["line", "against", "first", "last", "back_first", "back_last", "place", "last_place"])
+
+    return run
+
+
 def _wanted_lines(wanted: bytes):
     """The texts of the lines whose hashes a filter lets through, each once per slice of text."""
 
@@ -225,7 +288,9 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
     same = Window.partitionBy("key", "role", "line", "bits").orderBy("id")
     before = Window.partitionBy("key").orderBy("id", "line", "role").rowsBetween(Window.unboundedPreceding, -1)
     me = F.struct("id", "line", "bits")
-    ranked = keys.repartition("key").withColumn("copy", F.rank().over(same) > 1)
+    # Most keys have a single row, which meets nothing: they go before the rows are put in order.
+    shared = keys.repartition("key").withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("rows > 1").drop("rows")
+    ranked = shared.withColumn("copy", F.rank().over(same) > 1)
     first = F.when(~F.col("copy"), me)
     indexed = F.when(F.col("role") >= 0, first)
     # A line that only looks up may have no indexed line before it, but later ones must still find it.
@@ -240,18 +305,33 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
     texts = checkpointed(docs.select("text").mapInArrow(_wanted_lines(key_filter(wanted, "line")), "line long, text string")
                          .join(wanted, "line", "left_semi").dropDuplicates(["line"]))
 
-    alike = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= 4 * (MAX_EDITS if max_edits is None else max_edits)
+    most = MAX_EDITS if max_edits is None else max_edits
+    alike = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= 4 * most
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def with_texts(pairs: DataFrame) -> DataFrame:
         other = texts.select(F.col("line").alias("against"), F.col("text").alias("other"))
-        return pairs.distinct().join(texts, "line").join(other, "against").select("line", "text", "other").mapInArrow(
-            _near(max_edits), "line long").distinct()
+        return pairs.distinct().join(texts, "line").join(other, "against").select("line", "against", "text", "other")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return with_texts(pairs).mapInArrow(_near(max_edits), "line long").distinct()
 
     found = checkpointed(similar(near.where(alike("bits", "head.bits")).select("line", F.col("head.line").alias("against"))))
-    open_ = near.join(found, "line", "left_anti").alias("x")
-    rest = similar(open_.join(earlier.alias("y"), (F.col("x.key") == F.col("y.key")) & alike("x.bits", "y.bits"))
-                   .where("(x.role >= 0 or y.role >= 0) and y.line != x.head.line and y.line != x.line "
-                          "and struct(y.id, y.line) < struct(x.id, x.line)")
+    group = Window.partitionBy("key")
+    # Groups with a line that is not near their first one, which serves all of them as the line of reference.
+    groups = stored(earlier.join(found.withColumn("found", F.lit(True)), "line", "left")
+                    .withColumn("open", F.expr("head is not null and found is null"))
+                    .withColumn("against", F.min("head").over(group)["line"])
+                    .withColumn("several", F.min("line").over(group) != F.max("line").over(group))
+                    .withColumn("any_open", F.max("open").over(group))
+                    .where("several and any_open").select("key", "role", "line", "bits", "id", "open", "against", F.col("head.line").alias("head")))
+    left = with_texts(groups.select("line", "against")).mapInArrow(
+        _leaving(most), "line long, against long, first long, last long, back_first long, back_last long, place long, last_place long")
+    placed = groups.join(left, ["line", "against"]).withColumn("at", F.explode(F.sequence("place", "last_place")))
+    rest = similar(placed.where("open").alias("x").join(
+        placed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.at") == F.col("y.at")) & alike("x.bits", "y.bits") & F.expr(
+            "x.at = greatest(x.place, y.place) and x.first <= y.last and y.first <= x.last "
+            "and x.back_first <= y.back_last and y.back_first <= x.back_last and (x.role >= 0 or y.role >= 0) "
+            "and y.line != x.head and y.line != x.line and struct(y.id, y.line) < struct(x.id, x.line)"))
                    .select("x.line", F.col("y.line").alias("against")))
     gone = near.select("id", "line").distinct().join(found.union(rest), "line", "left_semi").select("id", "line")
     return met.where("copy").select("id", "line").union(gone).groupBy("id").agg(F.collect_set("line").alias("lines"))
