student_classroom_distances: tell near pairs apart without roots or structs

Symptom: The query used 16,456 task seconds per GB of input, nearly all of them in the stage that pairs students with classrooms.
Evidence: The join worked out the whole distance formula three times over for each pair to test it, and read every coordinate out of a struct each time.
Fix: Coordinates are plain columns when rows are paired, and the join compares the squared straight line with a constant; the distance is worked out once, for the result.
Effect: at 1 GB of input CPU 4098 -> 2504 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 288 -> 204 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 21931 -> 14134 s, shuffle 0.73 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 1604 -> 1217 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 3787 -> 3467 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 278 -> 288 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -181,7 +181,7 @@ def geodesic_distance(p, q) -> Column:
     return F.when(is_located(p) & is_located(q), d)
 
 
-#: Up to this distance the straight line and the mean curvature give the distance on the ellipsoid to less than 0.1 mm.
+#: Up to this length the straight line and the mean curvature give the distance on the ellipsoid to less than 0.1 mm.
 NEAR_METRES, MEAN_RADIUS = 10_000.0, 6_371_000.0
 
 
@@ -194,11 +194,21 @@ def space_point(p) -> Column:
     return F.when(_col(p)["lat"].between(-90, 90), place)
 
 
+def _squared_line(p, q) -> Column:
+    x, y, z = (_col(p)[k] - _col(q)[k] for k in "xyz")
+    return x * x + y * y + z * z
+
+
+def is_near(p, q) -> Column:
+    """Whether `near_distance` holds for two points given by `space_point`; false when one of them is missing.
+
+    Joins test this for every pair of rows, so it takes no root."""
+    return F.coalesce(_squared_line(p, q) <= NEAR_METRES ** 2, F.lit(False))
+
+
 def near_distance(p, q) -> Column:
-    """Distance in metres between two points given by `space_point`, to be used up to NEAR_METRES."""
-    p, q = _col(p), _col(q)
-    x, y, z = (p[k] - q[k] for k in "xyz")
-    line = F.sqrt(x * x + y * y + z * z)
+    """Distance in metres between two points given by `space_point`, to be used where `is_near`."""
+    line = F.sqrt(_squared_line(p, q))
     return line * (1 + line * line / F.lit(24 * MEAN_RADIUS ** 2))
 
 

@@ -30,14 +30,17 @@ def classrooms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs with their distance. Most lie on one campus, where a short formula is exact enough; only pairs
-    farther apart need the iteration on the ellipsoid."""
+    farther apart need the iteration on the ellipsoid.
+
+    Coordinates are plain columns when rows are paired: reading them out of a struct would cost more than the formula."""
     st = located_students(spark, data_dir).select(F.col("id").alias("alumno_id"), "geom", geo.space_point("geom").alias("_p"))
     rooms = classrooms(spark, data_dir).select(F.col("id").alias("asignatura_id"), "codigo", geo.centroid("aula").alias("centro"))
-    pairs = pair_with_small_side(st, rooms.withColumn("_q", geo.space_point("centro")))
-    metres = geo.near_distance("_p", "_q")
-    near = F.coalesce(metres <= geo.NEAR_METRES, F.lit(False))
+    flat = lambda c: [F.col(c)[k].alias(c + k) for k in "xyz"]
+    pairs = pair_with_small_side(st.select("*", *flat("_p")), rooms.withColumn("_q", geo.space_point("centro")).select("*", *flat("_q")))
+    p, q = (F.struct(*[F.col(c + k).alias(k) for k in "xyz"]) for c in ("_p", "_q"))
+    near = geo.is_near(p, q)
     cols = ["alumno_id", "asignatura_id", "codigo"]
-    return (pairs.where(near).select(*cols, (F.floor(metres * 10 + 0.5) / 10).alias("distancia_metros"))
+    return (pairs.where(near).select(*cols, (F.floor(geo.near_distance(p, q) * 10 + 0.5) / 10).alias("distancia_metros"))
             .unionByName(pairs.where(~near).select(*cols, F.round(geo.geodesic_distance("geom", "centro"), 1).alias("distancia_metros"))))
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -142,3 +144,33 @@ def test_short_distances_equal_the_iteration(spark):
     df = spark.createDataFrame(rows, "p struct<lon:double,lat:double>, q struct<lon:double,lat:double>")
     for r in df.select(geo.near_distance(geo.space_point("p"), geo.space_point("q")).alias("near"), geo.geodesic_distance("p", "q").alias("exact")).collect():
         assert r.exact < geo.NEAR_METRES and abs(r.near - r.exact) < 1e-4
+
+
+@pytest.fixture
+def scattered(spark, tmp_path) -> str:
+    """Students and classrooms made up for these tests: on one campus, far away, off the globe and without a centre."""
+    square = lambda lon, lat: [(lon, lat), (lon + 0.001, lat), (lon + 0.001, lat + 0.001), (lon, lat + 0.001), (lon, lat)]
+    rooms = [(1, "A", square(-3.72, 40.43)), (2, None, square(-3.70, 40.44)), (3, "C", square(-3.72, 40.43)), (4, "D", None)]
+    odd_rooms = [(5, "E", square(2.1, 41.4)), (6, "F", []), (7, "G", square(-3.7, 95.0))]
+    students = [(1, (-3.71, 40.435)), (2, (-3.71, 40.435)), (3, (-3.5, 40.6)), (4, (176.3, -40.4)), (5, (-3.7, 91.0)), (6, None), (7, (None, 40.4)), (8, (math.nan, 40.4))]
+    for name, rows in (("campus", rooms), ("odd", rooms + odd_rooms), ("empty", rooms[3:])):
+        spark.createDataFrame(rows, "id bigint, codigo string, aula array<struct<lon:double,lat:double>>").write.parquet(f"{tmp_path}/{name}/asignaturas.parquet")
+        spark.createDataFrame(students, "id bigint, geom struct<lon:double,lat:double>").write.parquet(f"{tmp_path}/{name}/alumnos.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("folder,pairs", [("campus", 6 * 3), ("odd", 6 * 6), ("empty", 0)])
+def test_every_pair_has_the_distance_of_the_iteration(spark, scattered, folder, pairs):
+    data_dir = f"{scattered}/{folder}"
+    students = campus.located_students(spark, data_dir).select(F.col("id").alias("alumno_id"), "geom")
+    rooms = campus.classrooms(spark, data_dir).select(F.col("id").alias("asignatura_id"), "codigo", geo.centroid("aula").alias("centro"))
+    exact = students.crossJoin(rooms).select("alumno_id", "asignatura_id", "codigo", F.round(geo.geodesic_distance("geom", "centro"), 1).alias("distancia_metros"))
+    got = campus.student_classroom_distances(spark, data_dir).collect()
+    assert len(got) == pairs and sorted(got, key=lambda r: r[:2]) == sorted(exact.collect(), key=lambda r: r[:2])
+
+
+def test_pairs_are_told_apart_by_plain_columns(spark, scattered):
+    """What a join tests for every pair has no roots and reads no structs."""
+    plan = campus.student_classroom_distances(spark, f"{scattered}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.split("\n") if "Join Cross" in line]
+    assert len(joins) == 2 and not any("SQRT" in line or re.search(r"#\d+\.", line) for line in joins)
