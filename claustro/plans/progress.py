@@ -103,11 +103,16 @@ def related_subjects(spark: SparkSession, data_dir: str, most: int = 10) -> Data
 
     lists = taken.where(~F.col("alumno_id").isin(busy)).groupBy("alumno_id").agg(F.array_sort(F.collect_list("asignatura_id")).alias("s"))
     later = F.explode(F.slice("s", F.col("i") + 2, F.size("s")))
-    pairs = (lists.select("s", F.posexplode("s").alias("i", "a")).select("a", later.alias("b")).groupBy("a", "b").agg(count.alias("comunes"))
-             .select("comunes", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
-             .select(F.col("p.a").alias("asignatura_id"), F.col("p.b").alias("otra_id"), "comunes")
-             .join(sizes, "asignatura_id").join(others, "otra_id").withColumn("comunes", F.col("comunes") + shared_bits))
-    cols = ["asignatura_id", "otra_id", "n", "m", "comunes"]
+    # The sizes are a row per subject: hashing them spares a sort of all pairs. A pair is one row until it is ranked from both sides.
+    counted = (lists.select("s", F.posexplode("s").alias("i", "a")).select(F.col("a").alias("asignatura_id"), later.alias("otra_id"))
+               .groupBy("asignatura_id", "otra_id").agg(count.alias("comunes"))
+               .join(sizes.hint("shuffle_hash"), "asignatura_id").join(others.hint("shuffle_hash"), "otra_id")
+               .withColumn("comunes", F.col("comunes") + shared_bits))
+    ends = ["asignatura_id", "otra_id", "n", "m"]
+    seen_from = lambda *names: F.struct(*[F.col(c).alias(end) for c, end in zip(names, ends)])
+    pairs = (counted.select("comunes", F.explode(F.array(seen_from(*ends), seen_from("otra_id", "asignatura_id", "m", "n"))).alias("p"))
+             .select("p.*", "comunes"))
+    cols = [*ends, "comunes"]
     best = _ranked_by_share(pairs, most)
     if busy:
         # Of subjects with the same bits and no other student in common with this one, the smallest come first; one may be this one.

@@ -110,3 +110,10 @@ def test_related_subjects_with_students_of_very_many(spark, request, monkeypatch
     monkeypatch.setattr(progress, "BUSY_SUBJECTS", 3)
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(progress.related_subjects(spark, data_dir), progress.RELATED_SUBJECTS_SQL, data_dir)
+
+
+def test_related_subjects_find_sizes_without_sorting_pairs(spark, sf001):
+    """Pairs outnumber subjects by far: they meet the subjects' sizes in hash joins, before they are doubled."""
+    plan = progress.related_subjects(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert plan.index("Generate explode(array(struct(") < plan.index("ShuffledHashJoin")
