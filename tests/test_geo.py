@@ -169,8 +169,9 @@ def test_every_pair_has_the_distance_of_the_iteration(spark, scattered, folder,
     assert len(got) == pairs and sorted(got, key=lambda r: r[:2]) == sorted(exact.collect(), key=lambda r: r[:2])
 
 
-def test_pairs_are_told_apart_by_plain_columns(spark, scattered):
+@pytest.mark.parametrize("job", [campus.student_classroom_distances, campus.walking_minutes])
+def test_pairs_are_told_apart_by_plain_columns(spark, scattered, job):
     """What a join tests for every pair has no roots and reads no structs."""
-    plan = campus.student_classroom_distances(spark, f"{scattered}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    plan = job(spark, f"{scattered}/odd")._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.split("\n") if "Join Cross" in line]
     assert len(joins) == 2 and not any("SQRT" in line or re.search(r"#\d+\.", line) for line in joins)
